@@ -116,7 +116,11 @@ def train_lstm(spark: SparkSession, samples: DataFrame, means, scales, target_me
     Stops after ``patience`` epochs without a strictly lower validation loss and
     restores the best epoch's weights.
     """
-    data = samples.select("target_id", "split", "x_scaled", "y_scaled").checkpoint()
+    # Gradient work is CPU-bound: spread the samples over every core explicitly, since
+    # adaptive execution would otherwise coalesce a small sample table into one task.
+    slices = max(spark.sparkContext.defaultParallelism, 1)
+    data = (samples.select("target_id", "split", "x_scaled", "y_scaled")
+            .repartition(slices, "target_id").checkpoint())
     params = lstm.init_params(seed, input_size, hidden)
     opt = lstm.Adam(len(params), lr)
     best_loss, best_params, best_epoch, stale = np.inf, params.copy(), 0, 0
