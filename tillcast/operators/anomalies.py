@@ -188,7 +188,7 @@ def fill_feature_nulls(sales: DataFrame) -> DataFrame:
 
 FILL_FEATURE_NULLS_SQL = """
 WITH last_of_day AS (
-  SELECT product_id, store_id, sale_date, arg_max(total_quantity, id) AS q
+  SELECT product_id, store_id, sale_date, arg_max_null(total_quantity, id) AS q
   FROM daily_sales GROUP BY product_id, store_id, sale_date
 ), f AS (
   SELECT s.*, a.q AS lag_1, b.q AS lag_7,

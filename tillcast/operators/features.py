@@ -160,7 +160,7 @@ WINDOW w AS (PARTITION BY product_id, store_id ORDER BY sale_date, id
 
 CALENDAR_LAGS_SQL = """
 WITH last_of_day AS (
-  SELECT product_id, store_id, sale_date, arg_max(total_quantity, id) AS q
+  SELECT product_id, store_id, sale_date, arg_max_null(total_quantity, id) AS q
   FROM daily_sales GROUP BY product_id, store_id, sale_date
 )
 SELECT s.id, s.product_id, s.store_id, s.sale_date, a.q AS lag_1, b.q AS lag_7
