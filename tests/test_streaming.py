@@ -27,6 +27,7 @@ SAMPLES = [
     b'not json: 2016-01-23T07:00:00',
     b'{\n  "timestamp": "2016-01-23T07:00:01",\n  "price": "3.455", "quantity": "4",\n'
     b'  "store_id": 12, "product_id": 1, "note": "caf\xc3\xa9"\n}',
+    None,
 ]
 
 
@@ -34,7 +35,7 @@ def test_reasons_and_valid_rows(spark):
     df = messages(spark, SAMPLES)
     reasons = {r["offset"]: r["reason"] for r in decode.rejected_messages(df).collect()}
     assert reasons == {1: "not_json", 2: "missing_field", 4: "null_field", 5: "bad_value", 6: "not_utf8",
-                       7: "not_json"}
+                       7: "not_json", 9: "not_json"}
     valid = {r["offset"]: r for r in decode.decode_transactions(df).collect()}
     assert set(valid) == {0, 3, 8}
     assert valid[3]["timestamp"] == dt.datetime(2016, 1, 23, 7, 0, 0)

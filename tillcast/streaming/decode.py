@@ -2,7 +2,8 @@
 
 Every record is classified once: a valid one becomes a typed sale line, an
 invalid one goes to the rejects with the first reason that applies, in this
-order: not_utf8, not_json, missing_field, null_field, bad_value.
+order: not_utf8, not_json, missing_field, null_field, bad_value. A record
+without a value holds no JSON object and counts as not_json.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def classify(messages: DataFrame) -> DataFrame:
         missing = missing | ~present
         null_field = null_field | raw_col[f].isNull()
         bad = bad | typed[f].isNull()
-    reason = (F.when(F.col("value").isNull() | ~F.col("_utf8"), "not_utf8")
+    reason = (F.when(F.col("value").isNull(), "not_json")
+              .when(~F.col("_utf8"), "not_utf8")
               .when(F.col("_keys").isNull(), "not_json")
               .when(missing, "missing_field")
               .when(null_field, "null_field")
