@@ -52,17 +52,18 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 def _layer_forward(x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
     b, t_len, _ = x.shape
     h_dim = w_hh.shape[1]
+    dt = x.dtype
     pre = x @ w_ih.T + (b_ih + b_hh)
-    h = np.zeros((b, h_dim))
-    c = np.zeros((b, h_dim))
-    hs = np.empty((b, t_len, h_dim))
+    w_hh_t = np.ascontiguousarray(w_hh.T)
+    h = np.zeros((b, h_dim), dtype=dt)
+    c = np.zeros((b, h_dim), dtype=dt)
+    hs = np.empty((b, t_len, h_dim), dtype=dt)
     cache = []
     for t in range(t_len):
-        z = pre[:, t] + h @ w_hh.T
-        i = _sigmoid(z[:, :h_dim])
-        f = _sigmoid(z[:, h_dim:2 * h_dim])
+        z = pre[:, t] + h @ w_hh_t
+        ifo = _sigmoid(z[:, np.r_[0:2 * h_dim, 3 * h_dim:4 * h_dim]])
+        i, f, o = ifo[:, :h_dim], ifo[:, h_dim:2 * h_dim], ifo[:, 2 * h_dim:]
         g = np.tanh(z[:, 2 * h_dim:3 * h_dim])
-        o = _sigmoid(z[:, 3 * h_dim:])
         c_prev, h_prev = c, h
         c = f * c_prev + i * g
         tc = np.tanh(c)
@@ -75,21 +76,23 @@ def _layer_forward(x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
 def _layer_backward(x: np.ndarray, dhs: np.ndarray, cache, w_ih, w_hh):
     b, t_len, _ = x.shape
     h_dim = w_hh.shape[1]
-    dz_all = np.empty((b, t_len, 4 * h_dim))
+    dt = x.dtype
+    dz_all = np.empty((b, t_len, 4 * h_dim), dtype=dt)
     dw_hh = np.zeros_like(w_hh)
-    dh_next = np.zeros((b, h_dim))
-    dc_next = np.zeros((b, h_dim))
+    dh_next = np.zeros((b, h_dim), dtype=dt)
+    dc_next = np.zeros((b, h_dim), dtype=dt)
     for t in reversed(range(t_len)):
         i, f, g, o, c_prev, h_prev, tc = cache[t]
         dh = dhs[:, t] + dh_next
-        do = dh * tc
         dc = dc_next + dh * o * (1.0 - tc * tc)
-        dz = np.concatenate([dc * g * i * (1.0 - i), dc * c_prev * f * (1.0 - f),
-                             dc * i * (1.0 - g * g), do * o * (1.0 - o)], axis=1)
+        dz = dz_all[:, t]
+        dz[:, :h_dim] = dc * g * i * (1.0 - i)
+        dz[:, h_dim:2 * h_dim] = dc * c_prev * f * (1.0 - f)
+        dz[:, 2 * h_dim:3 * h_dim] = dc * i * (1.0 - g * g)
+        dz[:, 3 * h_dim:] = dh * tc * o * (1.0 - o)
         dc_next = dc * f
         dw_hh += dz.T @ h_prev
         dh_next = dz @ w_hh
-        dz_all[:, t] = dz
     flat_dz = dz_all.reshape(b * t_len, -1)
     dw_ih = flat_dz.T @ x.reshape(b * t_len, -1)
     db = flat_dz.sum(axis=0)
@@ -102,7 +105,7 @@ def forward(flat: np.ndarray, x: np.ndarray, keep: np.ndarray | None = None,
     """Predictions for a batch ``x`` of shape (B, T, input_size); ``keep`` is the dropout mask."""
     p = unpack(flat, input_size, hidden)
     h1, c1 = _layer_forward(x, p["l0.w_ih"], p["l0.w_hh"], p["l0.b_ih"], p["l0.b_hh"])
-    h1d = h1 * keep / (1.0 - dropout) if keep is not None else h1
+    h1d = h1 * (keep / (1.0 - dropout)).astype(x.dtype) if keep is not None else h1
     h2, c2 = _layer_forward(h1d, p["l1.w_ih"], p["l1.w_hh"], p["l1.b_ih"], p["l1.b_hh"])
     pred = h2[:, -1] @ p["head.w"][0] + p["head.b"][0]
     return pred, (p, x, h1, h1d, c1, h2, c2)
@@ -114,16 +117,16 @@ def sse_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray, keep: np.ndarra
     pred, (p, x, h1, h1d, c1, h2, c2) = forward(flat, x, keep, dropout, input_size, hidden)
     err = pred - y
     dpred = 2.0 * err
-    grads = {"head.w": (dpred @ h2[:, -1])[None, :], "head.b": np.array([dpred.sum()])}
+    grads = {"head.w": (dpred @ h2[:, -1])[None, :], "head.b": np.array([dpred.sum()], dtype=x.dtype)}
     dh2 = np.zeros_like(h2)
     dh2[:, -1] = dpred[:, None] * p["head.w"][0][None, :]
     dh1d, grads["l1.w_ih"], grads["l1.w_hh"], db1 = _layer_backward(h1d, dh2, c2, p["l1.w_ih"], p["l1.w_hh"])
     grads["l1.b_ih"] = grads["l1.b_hh"] = db1
-    dh1 = dh1d * keep / (1.0 - dropout) if keep is not None else dh1d
+    dh1 = dh1d * (keep / (1.0 - dropout)).astype(x.dtype) if keep is not None else dh1d
     _, grads["l0.w_ih"], grads["l0.w_hh"], db0 = _layer_backward(x, dh1, c1, p["l0.w_ih"], p["l0.w_hh"])
     grads["l0.b_ih"] = grads["l0.b_hh"] = db0
     flat_grad = np.concatenate([grads[name].ravel() for name, _ in param_shapes(input_size, hidden)])
-    return float(err @ err), flat_grad
+    return float(err.astype(np.float64) @ err.astype(np.float64)), flat_grad.astype(np.float64)
 
 
 _M1 = np.uint64(0x9E3779B97F4A7C15)
@@ -148,7 +151,7 @@ def dropout_keep(seed: int, epoch: int, sample_ids: np.ndarray, t_len: int, hidd
         cells = np.arange(t_len * hidden, dtype=np.uint64)
         z = _mix(per_sample[:, None] * np.uint64(0x100000001B3) + cells[None, :])
     u = (z >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
-    return (u >= rate).reshape(-1, t_len, hidden).astype(np.float64)
+    return (u >= rate).reshape(-1, t_len, hidden)
 
 
 class Adam:

@@ -67,14 +67,15 @@ _GRAD_SCHEMA = StructType([
 
 def _epoch_kernel(params_bc, seed: int, epoch: int, input_size: int, hidden: int):
     def run(batches):
-        flat = params_bc.value
-        grad = np.zeros_like(flat)
+        # Training math runs in float32, the precision of the stored weights; sums stay float64.
+        flat = params_bc.value.astype(np.float32)
+        grad = np.zeros(len(flat), dtype=np.float64)
         tr_sse = va_sse = 0.0
         tr_n = va_n = 0
         for pdf in batches:
             is_train = (pdf["split"] == "train").to_numpy()
-            x = to_matrix(pdf["x_scaled"])
-            y = pdf["y_scaled"].to_numpy(dtype=np.float64)
+            x = to_matrix(pdf["x_scaled"]).astype(np.float32)
+            y = pdf["y_scaled"].to_numpy(dtype=np.float32)
             ids = pdf["target_id"].to_numpy(dtype=np.int64)
             for start in range(0, len(pdf), TASK_BATCH):
                 sl = slice(start, start + TASK_BATCH)
@@ -87,7 +88,7 @@ def _epoch_kernel(params_bc, seed: int, epoch: int, input_size: int, hidden: int
                     tr_n += int(tr.sum())
                 if (~tr).any():
                     pred, _ = lstm.forward(flat, x[sl][~tr], None, lstm.DROPOUT, input_size, hidden)
-                    err = pred - y[sl][~tr]
+                    err = (pred - y[sl][~tr]).astype(np.float64)
                     va_sse += float(err @ err)
                     va_n += int((~tr).sum())
         n_chunks = (len(flat) + CHUNK - 1) // CHUNK

@@ -39,25 +39,29 @@ def _typed(raw: Column) -> dict[str, Column]:
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Messages with a ``reason`` (null when valid) and the five typed fields."""
+    """Messages with a ``reason`` (null when valid) and the five typed fields.
+
+    The JSON text is parsed once per record. The parse sits behind a one-element
+    ``explode`` so that filters on ``reason`` cannot be pushed below it, which
+    would copy the parser into every branch of the condition.
+    """
     text = F.col("value").cast("string")
-    keys = F.json_object_keys(text)
-    raw = F.from_json(text, _RAW_SCHEMA)
-    staged = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), keys.alias("_keys"),
-                             raw.alias("_raw"))
-    raw_col = F.col("_raw")
+    parse = F.struct(F.is_valid_utf8(text).alias("utf8"), F.json_object_keys(text).alias("keys"),
+                     F.from_json(text, _RAW_SCHEMA).alias("raw"))
+    staged = messages.select("*", F.explode(F.array(parse)).alias("_p"))
+    raw_col = F.col("_p.raw")
+    keys = F.col("_p.keys")
     typed = _typed(raw_col)
     missing = F.lit(False)
     null_field = F.lit(False)
     bad = F.lit(False)
     for f in FIELDS:
-        present = F.array_contains(F.col("_keys"), f)
-        missing = missing | ~present
+        missing = missing | ~F.array_contains(keys, f)
         null_field = null_field | raw_col[f].isNull()
         bad = bad | typed[f].isNull()
     reason = (F.when(F.col("value").isNull(), "not_json")
-              .when(~F.col("_utf8"), "not_utf8")
-              .when(F.col("_keys").isNull(), "not_json")
+              .when(~F.col("_p.utf8"), "not_utf8")
+              .when(keys.isNull(), "not_json")
               .when(missing, "missing_field")
               .when(null_field, "null_field")
               .when(bad, "bad_value"))
