@@ -52,7 +52,7 @@ def rolling_mean_7(sales: DataFrame) -> DataFrame:
 def calendar_lag_col(days: int) -> Column:
     """Quantity of the series' row dated exactly ``days`` earlier (largest id if several).
 
-    A range frame over the day number replaces the reference's self-join: it reads
+    A range frame over the day number does the work of a self-join: it reads
     only the series' own sorted partition and never bridges gaps.
     """
     w = (Window.partitionBy(*SERIES).orderBy(F.unix_date("sale_date"))
