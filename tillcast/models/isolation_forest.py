@@ -3,9 +3,8 @@
 Sampling is by hash, so it depends on the seed and row ids only: a bounded
 pool of ``trees * m`` rows with the lowest hash of (seed, id) is taken with one
 top-k, and each tree draws its ``m`` rows from the pool by a second hash of
-(seed, tree, id). Trees are grown in parallel (``groupBy('tree').applyInPandas``),
-collected (at most 100 trees of 511 nodes) and broadcast, and every row is
-scored in Arrow batches. The flag threshold is the 95th percentile of all
+(seed, tree, id). Trees are grown in parallel tasks, collected (at most 100
+trees of 511 nodes) and broadcast, and every row is scored in Arrow batches. The flag threshold is the 95th percentile of all
 scores with linear interpolation.
 """
 
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField,
                                StructType)
 
+from tillcast.session import spread
+
 N_TREES = 100
 MAX_SAMPLES = 256
 CONTAMINATION = 0.05
@@ -94,27 +95,47 @@ _TREE_SCHEMA = StructType([
 ])
 
 
+def _tree_draw(ids: np.ndarray, seed: int, tree: int, m: int) -> np.ndarray:
+    """Positions of the ``m`` pool rows with the lowest hash of (seed, tree, id); ties by id."""
+    from tillcast.models.lstm import _mix
+    with np.errstate(over="ignore"):
+        salt = _mix(np.array([seed * 1_000_003 + tree], dtype=np.uint64))[0]
+        h = _mix(ids.astype(np.int64).view(np.uint64) ^ salt)
+    return np.lexsort((ids, h))[:m]
+
+
 def fit_forest(rows: DataFrame, features: list[str] = FEATURES, n_trees: int = N_TREES,
                max_samples: int = MAX_SAMPLES, seed: int = 42) -> dict:
-    """Grow the forest on executors; returns the trees and the sample size m (model-sized)."""
+    """Grow the forest on executors; returns the trees and the sample size m (model-sized).
+
+    The pool of ``n_trees * m`` rows with the lowest hash of (seed, id) is one top-k over
+    the input; its size is fixed by the forest's parameters, never by the data, so it is
+    broadcast. Each tree then draws its own ``m`` rows from the pool by a second hash and
+    trees are grown in parallel tasks.
+    """
+    spark = rows.sparkSession
     n = rows.count()
     m = min(max_samples, n)
     depth_limit = int(math.ceil(math.log2(m))) if m > 1 else 0
-    ordered = rows.select("id", *features).withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
-    pool = ordered.orderBy("_h", "id").limit(n_trees * m)
-    draws = pool.select("id", *features, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    draws = draws.withColumn("_h2", F.xxhash64(F.lit(seed), F.col("tree"), F.col("id")))
-    per_tree = Window.partitionBy("tree").orderBy("_h2", "id")
-    samples = draws.withColumn("_r", F.row_number().over(per_tree)).filter(F.col("_r") <= m)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree"].iloc[0])
-        pdf = pdf.sort_values(["_h2", "id"])
-        x = pdf[features].to_numpy(dtype=np.float64)
-        t = grow_tree(x, np.random.default_rng([seed, tree_id]), depth_limit)
-        return pd.DataFrame({"tree": [tree_id], **{k: [v] for k, v in t.items()}})
-
-    trees = samples.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect()
+    ranked = rows.select("id", *features).withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
+    pool = ranked.orderBy("_h", "id").limit(n_trees * m).drop("_h").toPandas()
+    pool_bc = spark.sparkContext.broadcast((pool["id"].to_numpy(dtype=np.int64),
+                                            pool[features].to_numpy(dtype=np.float64)))
+
+    def grow(batches):
+        ids, x = pool_bc.value
+        for pdf in batches:
+            out = []
+            for tree_id in pdf["tree"].astype(int):
+                picked = _tree_draw(ids, seed, tree_id, m)
+                t = grow_tree(x[picked], np.random.default_rng([seed, tree_id]), depth_limit)
+                out.append({"tree": tree_id, **t})
+            if out:
+                yield pd.DataFrame(out)
+
+    tree_ids = spread(spark.range(n_trees).select(F.col("id").cast("int").alias("tree")), spark, "tree")
+    trees = tree_ids.mapInPandas(grow, _TREE_SCHEMA).collect()
+    pool_bc.unpersist()
     forest = [{k: np.asarray(r[k]) for k in ("feature", "threshold", "left", "right", "size", "depth")}
               for r in sorted(trees, key=lambda r: r["tree"])]
     return {"trees": forest, "m": m}
@@ -146,8 +167,9 @@ def isolation_forest(spark: SparkSession, rows: DataFrame, features: list[str] =
     ``exact_percentile=False`` switches to ``percentile_approx`` for very large inputs.
     """
     inputs = rows.select("id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
+    inputs = inputs.checkpoint()
     forest = fit_forest(inputs, features, n_trees, max_samples, seed)
-    scores = score_rows(spark, inputs, forest, features).checkpoint()
+    scores = score_rows(spark, spread(inputs, spark), forest, features).checkpoint()
     q = 1.0 - contamination
     agg = F.percentile("score", q) if exact_percentile else F.percentile_approx("score", q, 1_000_000)
     threshold = scores.agg(agg).first()[0]

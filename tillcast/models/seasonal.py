@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from tillcast.session import spread
+
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 FOURIER_ORDER = 3
@@ -100,7 +102,7 @@ def seasonal_forecast(sales: DataFrame, periods: int = 7, keys: list[str] = ["pr
             "store_id": np.repeat(pdf["store_id"].iloc[0], periods).astype("int64"),
             "ds": [_EPOCH + dt.timedelta(days=int(d)) for d in future],
             "yhat": yhat, "yhat_lower": np.minimum(lower, yhat), "yhat_upper": np.maximum(upper, yhat)})
-    return history.groupBy(*keys).applyInPandas(run, FORECAST_SCHEMA)
+    return spread(history, sales.sparkSession, *keys).groupBy(*keys).applyInPandas(run, FORECAST_SCHEMA)
 
 
 # Integer hash that Spark and SQL engines can both repeat exactly (2^31 - 1 is prime).

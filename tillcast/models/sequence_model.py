@@ -20,6 +20,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
                                StructType)
 
 from tillcast.models import lstm
+from tillcast.session import spread
 
 CHUNK = 4096
 MAX_EPOCHS = 50
@@ -119,9 +120,7 @@ def train_lstm(spark: SparkSession, samples: DataFrame, means, scales, target_me
     """
     # Gradient work is CPU-bound: spread the samples over every core explicitly, since
     # adaptive execution would otherwise coalesce a small sample table into one task.
-    slices = max(spark.sparkContext.defaultParallelism, 1)
-    data = (samples.select("target_id", "split", "x_scaled", "y_scaled")
-            .repartition(slices, "target_id").checkpoint())
+    data = spread(samples.select("target_id", "split", "x_scaled", "y_scaled"), spark, "target_id").checkpoint()
     params = lstm.init_params(seed, input_size, hidden)
     opt = lstm.Adam(len(params), lr)
     best_loss, best_params, best_epoch, stale = np.inf, params.copy(), 0, 0

@@ -43,3 +43,22 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def python_parallelism(spark: SparkSession) -> int:
+    """Task slots to spread CPU-bound Python work over."""
+    return max(spark.sparkContext.defaultParallelism, 1)
+
+
+def spread(df, spark: SparkSession, *cols):
+    """Repartition ``df`` so Python-heavy work uses every slot.
+
+    Adaptive execution coalesces small shuffles into very few partitions, which is
+    right for JVM operators but serialises NumPy kernels. An explicit repartition is
+    never coalesced. Inputs that already have enough partitions are left alone, so
+    large tables keep their scan partitioning.
+    """
+    slots = python_parallelism(spark)
+    if cols:
+        return df.repartition(slots, *cols)
+    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots)
