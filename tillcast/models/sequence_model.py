@@ -59,6 +59,14 @@ def to_matrix(cells) -> np.ndarray:
         np.zeros((0, lstm.SEQ_LEN, lstm.INPUT_SIZE))
 
 
+def flat_to_matrix(cells, t_len: int = lstm.SEQ_LEN) -> np.ndarray:
+    """A pandas column of flattened sequences (one array of T*F values each) as (B, T, F)."""
+    if not len(cells):
+        return np.zeros((0, t_len, lstm.INPUT_SIZE), dtype=np.float32)
+    flat = np.stack(cells.to_numpy())
+    return flat.reshape(len(flat), t_len, -1)
+
+
 _GRAD_SCHEMA = StructType([
     StructField("chunk", IntegerType()), StructField("grad", ArrayType(DoubleType())),
     StructField("train_sse", DoubleType()), StructField("train_n", LongType()),
@@ -75,7 +83,7 @@ def _epoch_kernel(params_bc, seed: int, epoch: int, input_size: int, hidden: int
         tr_n = va_n = 0
         for pdf in batches:
             is_train = (pdf["split"] == "train").to_numpy()
-            x = to_matrix(pdf["x_scaled"]).astype(np.float32)
+            x = flat_to_matrix(pdf["x_flat"]).astype(np.float32)
             y = pdf["y_scaled"].to_numpy(dtype=np.float32)
             ids = pdf["target_id"].to_numpy(dtype=np.int64)
             for start in range(0, len(pdf), TASK_BATCH):
@@ -120,7 +128,8 @@ def train_lstm(spark: SparkSession, samples: DataFrame, means, scales, target_me
     """
     # Gradient work is CPU-bound: spread the samples over every core explicitly, since
     # adaptive execution would otherwise coalesce a small sample table into one task.
-    data = spread(samples.select("target_id", "split", "x_scaled", "y_scaled"), spark, "target_id").checkpoint()
+    data = spread(samples.select("target_id", "split", F.flatten("x_scaled").alias("x_flat"), "y_scaled"),
+                  spark, "target_id").checkpoint()
     params = lstm.init_params(seed, input_size, hidden)
     opt = lstm.Adam(len(params), lr)
     best_loss, best_params, best_epoch, stale = np.inf, params.copy(), 0, 0
