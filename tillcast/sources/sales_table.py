@@ -28,24 +28,25 @@ def read_sales(spark: SparkSession, path: str, keep_month: bool = False) -> Data
     return df if keep_month else df.drop(MONTH)
 
 
-def _stage(spark: SparkSession, df: DataFrame) -> str:
+def _stage(spark: SparkSession, df: DataFrame) -> tuple[str, DataFrame]:
+    """Write ``df`` to a fresh folder and return it read back (with its schema, even when empty)."""
     staged = fresh_path(spark, "sales-stage")
-    with_month(df).sortWithinPartitions(MONTH).write.partitionBy(MONTH).parquet(staged)
-    return staged
+    monthly = with_month(df)
+    monthly.sortWithinPartitions(MONTH).write.partitionBy(MONTH).parquet(staged)
+    return staged, spark.read.schema(monthly.schema).parquet(staged)
 
 
 def write_sales(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace the whole table in one overwrite, from a staged copy."""
-    staged = _stage(spark, df)
-    (spark.read.parquet(staged).write.mode("overwrite").partitionBy(MONTH).parquet(path))
+    staged, rows = _stage(spark, df)
+    rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
     remove_own_path(spark, staged)
 
 
 def replace_months(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Overwrite only the months present in ``df``; every other month stays as it is."""
-    staged = _stage(spark, df)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+    staged, rows = _stage(spark, df)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
     remove_own_path(spark, staged)
 
 
