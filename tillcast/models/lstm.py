@@ -45,85 +45,99 @@ def unpack(flat: np.ndarray, input_size: int = INPUT_SIZE, hidden: int = HIDDEN)
     return out
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
+def _sigmoid(z: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    out = np.multiply(z, 0.5, out=out)
+    np.tanh(out, out=out)
+    out += 1.0
+    out *= 0.5
+    return out
 
 
-def _layer_forward(x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
-    b, t_len, _ = x.shape
+def _layer_forward(xt: np.ndarray, w_ih, w_hh, b_ih, b_hh):
+    """One layer over time-major input ``xt`` (T, B, I); returns states and activated gates."""
+    t_len, b, _ = xt.shape
     h_dim = w_hh.shape[1]
-    dt = x.dtype
-    pre = x @ w_ih.T + (b_ih + b_hh)
+    dt = xt.dtype
+    pre = (xt.reshape(t_len * b, -1) @ w_ih.T + (b_ih + b_hh)).reshape(t_len, b, 4 * h_dim)
     w_hh_t = np.ascontiguousarray(w_hh.T)
-    h = np.zeros((b, h_dim), dtype=dt)
-    c = np.zeros((b, h_dim), dtype=dt)
-    hs = np.empty((b, t_len, h_dim), dtype=dt)
-    cache = []
+    hs = np.zeros((t_len + 1, b, h_dim), dtype=dt)
+    cs = np.zeros((t_len + 1, b, h_dim), dtype=dt)
+    gates = np.empty((t_len, b, 4 * h_dim), dtype=dt)
+    tcs = np.empty((t_len, b, h_dim), dtype=dt)
     for t in range(t_len):
-        z = pre[:, t] + h @ w_hh_t
-        ifo = _sigmoid(z[:, np.r_[0:2 * h_dim, 3 * h_dim:4 * h_dim]])
-        i, f, o = ifo[:, :h_dim], ifo[:, h_dim:2 * h_dim], ifo[:, 2 * h_dim:]
-        g = np.tanh(z[:, 2 * h_dim:3 * h_dim])
-        c_prev, h_prev = c, h
-        c = f * c_prev + i * g
-        tc = np.tanh(c)
-        h = o * tc
-        hs[:, t] = h
-        cache.append((i, f, g, o, c_prev, h_prev, tc))
-    return hs, cache
-
-
-def _layer_backward(x: np.ndarray, dhs: np.ndarray, cache, w_ih, w_hh):
-    b, t_len, _ = x.shape
+        z = pre[t]
+        z += hs[t] @ w_hh_t
+        act = gates[t]
+        _sigmoid(z[:, :2 * h_dim], out=act[:, :2 * h_dim])
+        np.tanh(z[:, 2 * h_dim:3 * h_dim], out=act[:, 2 * h_dim:3 * h_dim])
+        _sigmoid(z[:, 3 * h_dim:], out=act[:, 3 * h_dim:])
+        i, f, g, o = (act[:, k * h_dim:(k + 1) * h_dim] for k in range(4))
+        np.multiply(f, cs[t], out=cs[t + 1])
+        cs[t + 1] += i * g
+        np.tanh(cs[t + 1], out=tcs[t])
+        np.multiply(o, tcs[t], out=hs[t + 1])
+    return hs, (cs, gates, tcs)
+
+
+def _layer_backward(xt: np.ndarray, dhs: np.ndarray, hs, cache, w_ih, w_hh):
+    """Gradients of one layer given the gradient ``dhs`` (T, B, H) of its outputs."""
+    cs, gates, tcs = cache
+    t_len, b, _ = xt.shape
     h_dim = w_hh.shape[1]
-    dt = x.dtype
-    dz_all = np.empty((b, t_len, 4 * h_dim), dtype=dt)
-    dw_hh = np.zeros_like(w_hh)
+    dt = xt.dtype
+    dz_all = np.empty((t_len, b, 4 * h_dim), dtype=dt)
     dh_next = np.zeros((b, h_dim), dtype=dt)
     dc_next = np.zeros((b, h_dim), dtype=dt)
     for t in reversed(range(t_len)):
-        i, f, g, o, c_prev, h_prev, tc = cache[t]
-        dh = dhs[:, t] + dh_next
+        act = gates[t]
+        i, f, g, o = (act[:, k * h_dim:(k + 1) * h_dim] for k in range(4))
+        tc = tcs[t]
+        dh = dhs[t] + dh_next
         dc = dc_next + dh * o * (1.0 - tc * tc)
-        dz = dz_all[:, t]
-        dz[:, :h_dim] = dc * g * i * (1.0 - i)
-        dz[:, h_dim:2 * h_dim] = dc * c_prev * f * (1.0 - f)
-        dz[:, 2 * h_dim:3 * h_dim] = dc * i * (1.0 - g * g)
-        dz[:, 3 * h_dim:] = dh * tc * o * (1.0 - o)
+        dz = dz_all[t]
+        np.multiply(dc * g, i * (1.0 - i), out=dz[:, :h_dim])
+        np.multiply(dc * cs[t], f * (1.0 - f), out=dz[:, h_dim:2 * h_dim])
+        np.multiply(dc * i, 1.0 - g * g, out=dz[:, 2 * h_dim:3 * h_dim])
+        np.multiply(dh * tc, o * (1.0 - o), out=dz[:, 3 * h_dim:])
         dc_next = dc * f
-        dw_hh += dz.T @ h_prev
         dh_next = dz @ w_hh
-    flat_dz = dz_all.reshape(b * t_len, -1)
-    dw_ih = flat_dz.T @ x.reshape(b * t_len, -1)
+    flat_dz = dz_all.reshape(t_len * b, -1)
+    dw_hh = flat_dz.T @ hs[:-1].reshape(t_len * b, -1)
+    dw_ih = flat_dz.T @ xt.reshape(t_len * b, -1)
     db = flat_dz.sum(axis=0)
-    dx = dz_all @ w_ih
+    dx = (flat_dz @ w_ih).reshape(t_len, b, -1)
     return dx, dw_ih, dw_hh, db
 
 
 def forward(flat: np.ndarray, x: np.ndarray, keep: np.ndarray | None = None,
             dropout: float = DROPOUT, input_size: int = INPUT_SIZE, hidden: int = HIDDEN):
-    """Predictions for a batch ``x`` of shape (B, T, input_size); ``keep`` is the dropout mask."""
+    """Predictions for a batch ``x`` of shape (B, T, input_size); ``keep`` (B, T, hidden) is the dropout mask."""
     p = unpack(flat, input_size, hidden)
-    h1, c1 = _layer_forward(x, p["l0.w_ih"], p["l0.w_hh"], p["l0.b_ih"], p["l0.b_hh"])
-    h1d = h1 * (keep / (1.0 - dropout)).astype(x.dtype) if keep is not None else h1
-    h2, c2 = _layer_forward(h1d, p["l1.w_ih"], p["l1.w_hh"], p["l1.b_ih"], p["l1.b_hh"])
-    pred = h2[:, -1] @ p["head.w"][0] + p["head.b"][0]
-    return pred, (p, x, h1, h1d, c1, h2, c2)
+    xt = np.ascontiguousarray(np.transpose(x, (1, 0, 2)))
+    hs1, c1 = _layer_forward(xt, p["l0.w_ih"], p["l0.w_hh"], p["l0.b_ih"], p["l0.b_hh"])
+    out1 = hs1[1:]
+    scale = None
+    if keep is not None:
+        scale = (np.transpose(keep, (1, 0, 2)) / (1.0 - dropout)).astype(x.dtype)
+        out1 = out1 * scale
+    hs2, c2 = _layer_forward(out1, p["l1.w_ih"], p["l1.w_hh"], p["l1.b_ih"], p["l1.b_hh"])
+    pred = hs2[-1] @ p["head.w"][0] + p["head.b"][0]
+    return pred, (p, xt, hs1, out1, c1, hs2, c2, scale)
 
 
 def sse_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray, keep: np.ndarray | None = None,
                  dropout: float = DROPOUT, input_size: int = INPUT_SIZE, hidden: int = HIDDEN):
     """Sum of squared errors over the batch and its gradient, so partitions can be summed."""
-    pred, (p, x, h1, h1d, c1, h2, c2) = forward(flat, x, keep, dropout, input_size, hidden)
+    pred, (p, xt, hs1, out1, c1, hs2, c2, scale) = forward(flat, x, keep, dropout, input_size, hidden)
     err = pred - y
     dpred = 2.0 * err
-    grads = {"head.w": (dpred @ h2[:, -1])[None, :], "head.b": np.array([dpred.sum()], dtype=x.dtype)}
-    dh2 = np.zeros_like(h2)
-    dh2[:, -1] = dpred[:, None] * p["head.w"][0][None, :]
-    dh1d, grads["l1.w_ih"], grads["l1.w_hh"], db1 = _layer_backward(h1d, dh2, c2, p["l1.w_ih"], p["l1.w_hh"])
+    grads = {"head.w": (dpred @ hs2[-1])[None, :], "head.b": np.array([dpred.sum()], dtype=x.dtype)}
+    dh2 = np.zeros_like(hs2[1:])
+    dh2[-1] = dpred[:, None] * p["head.w"][0][None, :]
+    dout1, grads["l1.w_ih"], grads["l1.w_hh"], db1 = _layer_backward(out1, dh2, hs2, c2, p["l1.w_ih"], p["l1.w_hh"])
     grads["l1.b_ih"] = grads["l1.b_hh"] = db1
-    dh1 = dh1d * (keep / (1.0 - dropout)).astype(x.dtype) if keep is not None else dh1d
-    _, grads["l0.w_ih"], grads["l0.w_hh"], db0 = _layer_backward(x, dh1, c1, p["l0.w_ih"], p["l0.w_hh"])
+    dh1 = dout1 * scale if scale is not None else dout1
+    _, grads["l0.w_ih"], grads["l0.w_hh"], db0 = _layer_backward(xt, dh1, hs1, c1, p["l0.w_ih"], p["l0.w_hh"])
     grads["l0.b_ih"] = grads["l0.b_hh"] = db0
     flat_grad = np.concatenate([grads[name].ravel() for name, _ in param_shapes(input_size, hidden)])
     return float(err.astype(np.float64) @ err.astype(np.float64)), flat_grad.astype(np.float64)
