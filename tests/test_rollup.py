@@ -74,3 +74,11 @@ def test_refresh_writes_features_back(spark):
     rows = sales_table.read_sales(spark, path).orderBy("id").collect()
     assert [r["lag_1"] for r in rows] == [None, decimal.Decimal("10.00"), None, None]
     assert [float(r["rolling_mean_7"]) for r in rows] == [10.0, 15.0, 23.33, 37.5]
+
+
+def test_create_tables_only_when_absent(spark):
+    from tillcast.sources.tables import create_tables
+    locations = {n: fresh_path(spark, n) for n in ("transactions", "daily_sales", "predictions", "anomalies")}
+    assert all(create_tables(spark, locations).values())
+    assert not any(create_tables(spark, locations).values())
+    assert spark.read.parquet(locations["daily_sales"]).columns[:4] == ["id", "product_id", "store_id", "sale_date"]

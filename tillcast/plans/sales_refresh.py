@@ -17,8 +17,12 @@ from tillcast.sources.sales_table import (MONTH, conform, months_of, read_sales,
                                           write_sales)
 
 
-def upsert_into(spark: SparkSession, table_path: str, rollup: DataFrame) -> None:
-    """Replace rows with the rollup's keys and add one row per key, rewriting only touched months."""
+def upsert_into(spark: SparkSession, table_path: str, rollup: DataFrame) -> DataFrame:
+    """Replace rows with the rollup's keys and add one row per key, rewriting only touched months.
+
+    Returns the rollup as materialised for the upsert, so callers can report it without
+    recomputing it from the sale lines.
+    """
     rollup = rollup.checkpoint()
     current = read_sales(spark, table_path, keep_month=True)
     months = months_of(rollup)
@@ -28,6 +32,7 @@ def upsert_into(spark: SparkSession, table_path: str, rollup: DataFrame) -> None
     base = max_id(untouched_ids.unionByName(survivors.select("id")))
     new_content = conform(upsert_rollup(touched, rollup, base))
     replace_months(spark, new_content, table_path)
+    return rollup
 
 
 def refresh_table_features(spark: SparkSession, table_path: str) -> None:
@@ -46,9 +51,7 @@ def nightly_sales_refresh(spark: SparkSession, transactions: DataFrame, table_pa
 
 def late_row_backfill(spark: SparkSession, transactions: DataFrame, table_path: str, since_id: int) -> DataFrame:
     """Re-roll the dates touched by lines above ``since_id`` and replace those keys in the table."""
-    rollup = late_row_rollup(transactions, since_id).checkpoint()
-    upsert_into(spark, table_path, rollup)
-    return rollup
+    return upsert_into(spark, table_path, late_row_rollup(transactions, since_id))
 
 
 def load_history_rows(spark: SparkSession, history: DataFrame, stores: DataFrame, table_path: str) -> DataFrame:

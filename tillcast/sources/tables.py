@@ -28,3 +28,22 @@ TABLE_SCAN_SQL = """
 SELECT sale_date, product_id, store_id, total_quantity, avg_price FROM daily_sales
 ORDER BY product_id, store_id, sale_date, id
 """
+
+
+def create_tables(spark: SparkSession, locations: dict[str, str]) -> dict[str, bool]:
+    """Create the empty transactions, sales, predictions and anomalies tables where absent.
+
+    ``locations`` maps table names to folders; existing tables are left untouched.
+    Returns, per table, whether it was created by this call.
+    """
+    from tillcast.schemas import ANOMALIES, PREDICTIONS, SALES, TRANSACTIONS
+    from tillcast.session import path_exists
+    schemas = {"transactions": TRANSACTIONS, "daily_sales": SALES, "predictions": PREDICTIONS,
+               "anomalies": ANOMALIES}
+    created = {}
+    for name, path in locations.items():
+        exists = path_exists(spark, path)
+        if not exists:
+            spark.createDataFrame([], schemas[name]).write.parquet(path)
+        created[name] = not exists
+    return created
