@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import math
 
 import pytest
 
@@ -47,3 +48,31 @@ def test_alerts_boundaries(spark):
     rows = [(i + 1, 1, 1, None, True, None if z is None else decimal.Decimal(z), None) for i, z in enumerate(zs)]
     a = an.anomaly_alerts(spark.createDataFrame(rows, ANOMALIES)).first()
     assert (a["critical_count"], a["high_count"], a["unknown_count"], a["total"], a["review"]) == (1, 2, 1, 7, True)
+
+
+def test_detection_run_laws(spark):
+    import datetime as dt
+    from functools import reduce
+
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from tillcast.plans.anomaly_run import anomaly_detection_run
+    from tillcast.session import fresh_path
+    rng = np.random.default_rng(11)
+    frames = []
+    for s in range(1, 5):
+        q = [int(v) for v in rng.normal(50, 5, 120)]
+        if s == 2:
+            q[60] = 5000
+        frames.append(sales_frame(spark, q, store_id=s, product_id=s, first_id=s * 1000))
+    sales = reduce(lambda a, b: a.unionByName(b), frames)
+    path = fresh_path(spark, "test-anomalies")
+    result, reports = anomaly_detection_run(spark, sales, path, dt.datetime(2024, 6, 1))
+    rows = {r["id"]: r for r in result.collect()}
+    assert 2060 in rows and rows[2060]["forest_flag"] and rows[2060]["zscore_flag"]
+    z = an.store_zscore(sales).filter(F.abs("z_score") > 2).select("id").collect()
+    assert {r["id"] for r in z} <= set(rows)
+    assert reports["counts"]["forest_count"] <= math.ceil(0.05 * (480 - 1))
+    assert reports["saved"] == len(rows) == spark.read.parquet(path).count()
+    assert reports["stores"][0]["store_id"] in (1, 2, 3, 4) and len(reports["top"]) <= 10

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tillcast.operators.anomalies import (anomaly_counts, anomaly_records, fill_
 from tillcast.operators.features import refresh_features
 from tillcast.schemas import ANOMALIES
 
+log = logging.getLogger(__name__)
+
 
 def score_sales(spark: SparkSession, sales: DataFrame, seed: int = 42) -> DataFrame:
     """Every row of a non-constant store with z, both flags and the detector inputs."""
@@ -41,6 +44,12 @@ def anomaly_detection_run(spark: SparkSession, sales: DataFrame, anomalies_path:
         "id", "store_id", "product_id", "sale_date", "total_quantity",
         half_up(F.col("z_score"), 4).alias("z_score"), "zscore_flag", "forest_flag",
         F.lit(True).alias("anomaly_flag"), F.lit(detected_at).cast("timestamp_ntz").alias("detected_at"))
-    reports = {"saved": saved, "counts": anomaly_counts(scored),
-               "top": top_anomalies_detail(scored), "stores": most_anomalous_stores(scored)}
+    counts = anomaly_counts(scored).first().asDict()
+    reports = {"saved": saved, "counts": counts,
+               "top": [r.asDict() for r in top_anomalies_detail(scored).collect()],
+               "stores": [r.asDict() for r in most_anomalous_stores(scored).collect()]}
+    log.info("anomaly run: %d rows saved; flagged by z %d, by forest %d, by either %d", saved,
+             counts["zscore_count"], counts["forest_count"], counts["either_count"])
+    log.info("ten highest z: %s", [(r["id"], r["z_score"]) for r in reports["top"]])
+    log.info("stores with most flags: %s", [(r["store_id"], r["n_flagged"]) for r in reports["stores"]])
     return result, reports
