@@ -35,20 +35,20 @@ def fit_scalers(train: DataFrame) -> DataFrame:
 
     A deviation of 0 becomes a scale of 1. One aggregation pass; the result has 9 rows.
     """
-    steps = train.select(F.explode("x").alias("r"), "y")
+    steps = train.select(F.posexplode("x").alias("t", "r"), "y")
     aggs = []
     for i, _ in enumerate(FEATURE_NAMES):
         v = F.col("r")[i].cast("double")
         aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
+    # The target counts once per sample: only at its first step.
+    y = F.when(F.col("t") == 0, F.col("y").cast("double"))
+    aggs += [F.avg(y).alias("mt"), F.stddev_pop(y).alias("st")]
     feature_stats = steps.agg(*aggs)
-    target_stats = train.agg(F.avg(F.col("y").cast("double")).alias("mt"),
-                             F.stddev_pop(F.col("y").cast("double")).alias("st"))
     rows = [F.struct(F.lit(name).alias("name"), F.lit(i).alias("position"), F.col(f"m{i}").alias("mean"),
                      F.col(f"s{i}").alias("sd")) for i, name in enumerate(FEATURE_NAMES)]
     rows.append(F.struct(F.lit("target").alias("name"), F.lit(len(FEATURE_NAMES)).alias("position"),
                          F.col("mt").alias("mean"), F.col("st").alias("sd")))
-    stats = (feature_stats.join(target_stats, how="inner")
-             .select(F.explode(F.array(*rows)).alias("s")).select("s.*"))
+    stats = feature_stats.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
     return stats.select("name", F.col("position").cast("int"), "mean",
                         F.when((F.col("sd") == 0) | F.col("sd").isNull(), 1.0).otherwise(F.col("sd")).alias("scale"))
 

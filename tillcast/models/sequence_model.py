@@ -22,7 +22,8 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from tillcast.models import lstm
 from tillcast.session import spread
 
-CHUNK = 4096
+# Gradient values per reduce group: each group merges one array of this size per task.
+CHUNK = 512
 MAX_EPOCHS = 50
 PATIENCE = 7
 LEARNING_RATE = 1e-3
