@@ -81,6 +81,6 @@ def test_stream_restart_adds_no_duplicates(spark, sf01):
 def test_replayed_batch_replaces_its_own_rows(spark):
     table = fresh_path(spark, "tx")
     df = decode.decode_transactions(messages(spark, SAMPLES[:1]))
-    sink._write_batch(df, table, 0)
-    sink._write_batch(df, table, 0)
+    sink.write_batch(df, table, 0)
+    sink.write_batch(df, table, 0)
     assert sink.read_appended(spark, table).count() == 1

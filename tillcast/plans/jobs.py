@@ -22,7 +22,7 @@ from tillcast.models.sequence_model import SequenceModel, history_frame, predict
 from tillcast.operators import anomalies, features, history, inventory, recent, reports
 from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
-from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, training_run
+from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, stream_rollup, training_run
 from tillcast.plans.catalog import Tables
 from tillcast.session import fresh_path
 from tillcast.sources.csv_files import read_csv, write_csv
@@ -254,6 +254,15 @@ def stream_append(spark, root):
     return sink.read_appended(spark, table)
 
 
+def stream_daily_rollup(spark, root):
+    """Drain the topic through the stream rollup into a new sales table and return its days."""
+    sales = fresh_path(spark, "stream-sales")
+    stream_rollup.stream_daily_rollup(_topic_stream(spark, root), fresh_path(spark, "stream-lines"),
+                                      fresh_path(spark, "stream-rejects"), sales,
+                                      fresh_path(spark, "stream-rollup-checkpoint"))
+    return stream_rollup.rolled_days(spark, sales)
+
+
 def publish_transactions(spark, root):
     encoded = publish.encode_transactions(_tables(spark, root).pos_transactions)
     out = fresh_path(spark, "published")

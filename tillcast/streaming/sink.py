@@ -17,7 +17,7 @@ from tillcast.streaming.decode import classify, decoded_rows, rejected_rows
 BATCH_COL = "ingest_batch"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COL).parquet(path))
@@ -34,8 +34,8 @@ def stream_append(stream: DataFrame, table_path: str, rejects_path: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch).persist()
         valid = decoded_rows(classified)
-        _write_batch(valid, table_path, batch_id)
-        _write_batch(rejected_rows(classified), rejects_path, batch_id)
+        write_batch(valid, table_path, batch_id)
+        write_batch(rejected_rows(classified), rejects_path, batch_id)
         written = (batch.sparkSession.read.parquet(table_path)
                    .filter(F.col(BATCH_COL) == batch_id).count())
         counts.append((batch_id, written))
