@@ -53,7 +53,14 @@ def _stage(spark: SparkSession, df: DataFrame) -> tuple[str, DataFrame]:
 
 
 def write_sales(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the whole table in one overwrite, from a staged copy."""
+    """Replace the whole table in one overwrite, from a staged copy.
+
+    A table that does not exist yet cannot be an input of ``df``, so it is written
+    directly, without the staging pass.
+    """
+    if not path_exists(spark, path):
+        with_month(df).write.partitionBy(MONTH).parquet(path)
+        return
     staged, rows = _stage(spark, df)
     rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
     remove_own_path(spark, staged)
