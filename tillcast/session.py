@@ -38,6 +38,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_parquet_files(spark: SparkSession, path: str) -> bool:
+    """Whether any Parquet file lies below ``path``; stops at the first one listed, reads no data."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return False
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created itself (never a caller's path)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.schemas import SALES, SALES_EXTRA_COLUMNS
-from tillcast.session import fresh_path, path_exists, remove_own_path
+from tillcast.session import fresh_path, has_parquet_files, path_exists, remove_own_path
 
 MONTH = "sale_month"
 
@@ -24,7 +24,7 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def read_sales(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame:
     """The table's rows; a table that is absent or holds no rows yet reads as empty with the declared columns."""
-    if not path_exists(spark, path) or not _has_data(spark, path):
+    if not has_parquet_files(spark, path):
         df = with_month(spark.createDataFrame([], SALES))
         return df if keep_month else df.drop(MONTH)
     df = spark.read.option("mergeSchema", "true").parquet(path)
@@ -32,18 +32,6 @@ def read_sales(spark: SparkSession, path: str, keep_month: bool = False) -> Data
     return df if keep_month else df.drop(MONTH)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether any Parquet file lies below ``path`` (a listing, no data is read)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
-
-
 def _stage(spark: SparkSession, df: DataFrame) -> tuple[str, DataFrame]:
     """Write ``df`` to a fresh folder and return it read back (with its schema, even when empty)."""
     staged = fresh_path(spark, "sales-stage")
