@@ -82,3 +82,14 @@ def test_create_tables_only_when_absent(spark):
     assert all(create_tables(spark, locations).values())
     assert not any(create_tables(spark, locations).values())
     assert spark.read.parquet(locations["daily_sales"]).columns[:4] == ["id", "product_id", "store_id", "sale_date"]
+
+
+def test_upsert_into_a_new_table_starts_it(spark):
+    path = fresh_path(spark, "sales")
+    assert sales_table.read_sales(spark, path).count() == 0
+    sales_table.write_sales(spark, sales_table.conform(sales_table.read_sales(spark, path)), path)
+    assert sales_table.read_sales(spark, path).columns == sales_table.read_sales(spark, fresh_path(spark, "x")).columns
+    sales_refresh.upsert_into(spark, path, daily_rollup(lines(spark)))
+    stored = sales_table.read_sales(spark, path).orderBy("sale_date").collect()
+    assert [(r["id"], r["sale_date"], r["total_quantity"]) for r in stored] == \
+        [(1, dt.date(2024, 1, 1), 5), (2, dt.date(2024, 1, 2), 1)]
