@@ -81,7 +81,12 @@ def test_create_tables_only_when_absent(spark):
     locations = {n: fresh_path(spark, n) for n in ("transactions", "daily_sales", "predictions", "anomalies")}
     assert all(create_tables(spark, locations).values())
     assert not any(create_tables(spark, locations).values())
-    assert spark.read.parquet(locations["daily_sales"]).columns[:4] == ["id", "product_id", "store_id", "sale_date"]
+    sales = locations["daily_sales"]
+    assert sales_table.read_sales(spark, sales).columns[:4] == ["id", "product_id", "store_id", "sale_date"]
+    for name in ("transactions", "predictions", "anomalies"):
+        assert spark.read.parquet(locations[name]).count() == 0
+    sales_refresh.upsert_into(spark, sales, daily_rollup(lines(spark)))
+    assert sales_table.read_sales(spark, sales).count() == 2
 
 
 def test_upsert_into_a_new_table_starts_it(spark):

@@ -38,12 +38,15 @@ def create_tables(spark: SparkSession, locations: dict[str, str]) -> dict[str, b
     """
     from tillcast.schemas import ANOMALIES, PREDICTIONS, SALES, TRANSACTIONS
     from tillcast.session import path_exists
+    from tillcast.sources.sales_table import conform, write_sales
     schemas = {"transactions": TRANSACTIONS, "daily_sales": SALES, "predictions": PREDICTIONS,
                "anomalies": ANOMALIES}
     created = {}
     for name, path in locations.items():
         exists = path_exists(spark, path)
-        if not exists:
+        if not exists and name == "daily_sales":
+            write_sales(spark, conform(spark.createDataFrame([], SALES)), path)
+        elif not exists:
             spark.createDataFrame([], schemas[name]).write.parquet(path)
         created[name] = not exists
     return created
