@@ -35,9 +35,14 @@ def append_lines(lines: DataFrame, lines_path: str, batch_id: int) -> None:
 
 
 def lines_of_dates(spark: SparkSession, lines_path: str, dates: list) -> DataFrame:
-    """Every stored line of the given sale dates; the date list prunes partitions at the scan."""
-    return (spark.read.parquet(lines_path).filter(F.col(LINE_DATE).isin(dates))
-            .drop(LINE_DATE, BATCH_COL))
+    """Every stored line of the given sale dates.
+
+    Only those dates' folders are listed and read, so the cost of a batch follows
+    the dates it touches, not the number of batches stored so far.
+    """
+    folders = [f"{lines_path}/{LINE_DATE}={d.isoformat()}" for d in dates]
+    return (spark.read.option("basePath", lines_path).parquet(*folders)
+            .filter(F.col(LINE_DATE).isin(dates)).drop(LINE_DATE, BATCH_COL))
 
 
 def stream_daily_rollup(stream: DataFrame, lines_path: str, rejects_path: str, sales_path: str,
