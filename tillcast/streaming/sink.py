@@ -9,7 +9,9 @@ rejects of one batch are written in the same batch function.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcast.streaming.decode import classify, decoded_rows, rejected_rows
@@ -33,12 +35,11 @@ def stream_append(stream: DataFrame, table_path: str, rejects_path: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch).persist()
-        valid = decoded_rows(classified)
-        write_batch(valid, table_path, batch_id)
+        appended = Observation(f"appended-{uuid.uuid4().hex}")
+        write_batch(decoded_rows(classified).observe(appended, F.count(F.lit(1)).alias("rows")),
+                    table_path, batch_id)
         write_batch(rejected_rows(classified), rejects_path, batch_id)
-        written = (batch.sparkSession.read.parquet(table_path)
-                   .filter(F.col(BATCH_COL) == batch_id).count())
-        counts.append((batch_id, written))
+        counts.append((batch_id, int(appended.get["rows"])))
         classified.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
