@@ -46,9 +46,13 @@ def lines_of_dates(spark: SparkSession, lines_path: str, dates: list) -> DataFra
 
 
 def stream_daily_rollup(stream: DataFrame, lines_path: str, rejects_path: str, sales_path: str,
-                        checkpoint: str, available_now: bool = True) -> list[tuple[int, int]]:
+                        checkpoint: str, available_now: bool = True,
+                        processing_time: str | None = None) -> list[tuple[int, int]]:
     """Run the stream rollup; returns (batch id, sale dates re-rolled) per micro-batch.
 
+    ``available_now`` drains what the source holds and stops; otherwise the query runs
+    until stopped, one batch per ``processing_time`` interval (such as ``"1 hour"``).
+
     Only the batch's distinct sale dates reach the driver, one value per calendar
     day, to prune the lines scan; the lines and totals stay on the executors.
     """
@@ -67,7 +71,10 @@ def stream_daily_rollup(stream: DataFrame, lines_path: str, rejects_path: str, s
         progress.append((batch_id, len(dates)))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     writer.start().awaitTermination()
     return progress
 
