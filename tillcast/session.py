@@ -67,8 +67,9 @@ def spread(df, spark: SparkSession, *cols):
 
     Adaptive execution coalesces small shuffles into very few partitions, which is
     right for JVM operators but serialises NumPy kernels. An explicit repartition is
-    never coalesced. Inputs that already have enough partitions are left alone, so
-    large tables keep their scan partitioning.
+    never coalesced. With key columns the rows are hash-spread over every slot by
+    those keys; without them, inputs that already have enough partitions are left
+    alone, so large tables keep their scan partitioning.
     """
     slots = python_parallelism(spark)
     if cols:
