@@ -76,3 +76,15 @@ def test_restart_adds_new_arrivals_once(spark):
     _land(spark, topic, 2)
     assert [n for _, n in _run(spark, topic, paths)] == [2]
     _same(stream_rollup.rolled_days(spark, paths[2]), _expected(spark, topic))
+
+
+def test_reroll_reads_only_touched_dates(spark):
+    topic = fresh_path(spark, "topic")
+    for i in range(len(ARRIVALS)):
+        _land(spark, topic, i)
+    paths = [fresh_path(spark, n) for n in ("lines", "rejects", "sales", "ckpt")]
+    _run(spark, topic, paths)
+    day = dt.date(2016, 1, 5)
+    lines = stream_rollup.lines_of_dates(spark, paths[0], [day])
+    assert lines.inputFiles() and all("line_date=2016-01-05" in f for f in lines.inputFiles())
+    assert lines.count() == 4
