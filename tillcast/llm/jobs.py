@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import quality
+from tillcast.llm import language, quality
+
+
+def language_vocabulary() -> str:
+    """The public piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,3 +24,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     judged = quality.quality_rules(_table(spark, root, "documents"), carry=["doc_id"])
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def language_report(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.filter(~held_out), language_vocabulary())
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
