@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import language, quality
+from tillcast.llm import language, quality, simhash
 
 
 def language_vocabulary() -> str:
@@ -33,3 +33,9 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.filter(~held_out), language_vocabulary())
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(docs, model).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=4, max_bits=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -154,9 +154,10 @@ def labelled_sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
     Only ids and languages are ranked; texts are then read for the rows below each language's cut.
     """
     docs, key = docs.select("doc_id", "lang", "text").filter("lang is not null"), F.xxhash64("doc_id")
-    ranked = (docs.select("lang", key.alias("key"))
-              .withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy("key")))
-              .filter(F.col("place") <= texts_per_language + 1))
+    ranked = docs.select("lang", key.alias("key"), F.pmod(key, F.lit(256)).alias("part"))
+    for group in (("lang", "part"), ("lang",)):  # a frequent language is ranked in parts first
+        ranked = (ranked.withColumn("place", F.row_number().over(W.partitionBy(*group).orderBy("key")))
+                  .filter(F.col("place") <= texts_per_language + 1))
     cuts = ranked.groupBy("lang").agg(
         F.max(F.when(F.col("place") == texts_per_language + 1, F.col("key"))).alias("cut"))
     below = F.col("cut").isNull() | (key < F.col("cut"))
