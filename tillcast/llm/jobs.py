@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import language, quality, simhash
+from tillcast.llm import bpe, language, quality, simhash
 
 
 def language_vocabulary() -> str:
@@ -15,6 +15,11 @@ def language_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_pair_vocabulary() -> str:
+    """The public byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -39,3 +44,14 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_report(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    vocabulary = bpe.read_vocabulary(byte_pair_vocabulary())
+    docs = _table(spark, root, "documents").select("doc_id", bpe.encoded(spark, F.col("text"), vocabulary).alias("ids"))
+    back = docs.withColumn("text", bpe.decoded(spark, F.col("ids"), vocabulary))
+    return back.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
