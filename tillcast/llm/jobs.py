@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, language, quality, simhash
+from tillcast.llm import bpe, language, mixing, quality, sharding, simhash
+
+#: Sources that are web crawls; all others are curated collections.
+CRAWLS = ("src0",)
+#: Weights among siblings: domains, then languages and sources below them. What is not named weighs 1.
+MIXTURE = {
+    ("crawl",): 0.4, ("curated",): 0.6,
+    **{(domain, lang): weight for domain in ("crawl", "curated")
+       for lang, weight in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "unknown": 0.02}.items()},
+}
+SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
 def language_vocabulary() -> str:
@@ -55,3 +65,21 @@ def token_report(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def mixture_levels() -> list[Column]:
+    """A document's domain, language and source."""
+    return [F.when(F.col("source").isin(*CRAWLS), "crawl").otherwise("curated"), F.col("lang"), F.col("source")]
+
+
+def mixture_report(spark: SparkSession, root: str) -> DataFrame:
+    """The documents of the target mixture, one row per use of a document."""
+    mixed = mixing.mix(_table(spark, root, "documents"), mixture_levels(), MIXTURE,
+                       carry=["doc_id", "lang", "source", "n_chars"])
+    return mixed.select("doc.*", "epoch")
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document, whole, with the shard it belongs to."""
+    placed = sharding.sharded(_table(spark, root, "documents"), F.col("doc_id"), SHARDS)
+    return placed.select("doc.*", "shard")
