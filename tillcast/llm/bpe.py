@@ -39,7 +39,7 @@ class BytePairs:
     It remembers up to ``known_words`` encoded words, then starts afresh.
     """
 
-    known_words = 400_000
+    known_words = 300_000
 
     def __init__(self, source: str):
         spec = json.loads(source)
@@ -179,8 +179,8 @@ def encoded(spark: SparkSession, text: Column, vocabulary: BytePairs) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             ids = []
-            for at in range(0, len(texts), 500):
-                ids += shared.value.encode([t.as_py() or "" for t in texts[at:at + 500]])
+            for at in range(0, len(texts), 200):
+                ids += shared.value.encode([t.as_py() or "" for t in texts[at:at + 200]])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
