@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, language, mixing, quality, sharding, simhash
+from tillcast.llm import bpe, language, mixing, quality, sharding, simhash, topk
 
 #: Sources that are web crawls; all others are curated collections.
 CRAWLS = ("src0",)
@@ -83,3 +83,12 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document, whole, with the shard it belongs to."""
     placed = sharding.sharded(_table(spark, root, "documents"), F.col("doc_id"), SHARDS)
     return placed.select("doc.*", "shard")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = _table(spark, root, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), steps.alias("vec"))
+    found = topk.top_products(vectors, F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
