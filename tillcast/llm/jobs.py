@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, language, mixing, quality, sharding, simhash, topk
+from tillcast.llm import bpe, language, mixing, quality, sharding, simhash, topk, warc
+from tillcast.session import fresh_path
 
 #: Sources that are web crawls; all others are curated collections.
 CRAWLS = ("src0",)
@@ -92,3 +93,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = _table(spark, root, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), steps.alias("vec"))
     found = topk.top_products(vectors, F.col("id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives on the shared storage and list the records read back."""
+    path = fresh_path(spark, "warc")
+    warc.write_archives(_table(spark, root, "pages"), path, date="2024-01-01T00:00:00Z")
+    page = lambda name: F.regexp_extract(name, r"^page:(-?\d+)$", 1).try_cast("long")
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"), "error")
