@@ -81,6 +81,27 @@ def test_stream_restart_adds_no_duplicates(spark, sf01):
 def test_replayed_batch_replaces_its_own_rows(spark):
     table = fresh_path(spark, "tx")
     df = decode.decode_transactions(messages(spark, SAMPLES[:1]))
-    sink.write_batch(df, table, 0)
-    sink.write_batch(df, table, 0)
+    sink.write_batch(df, table, "a", 0)
+    sink.write_batch(df, table, "a", 0)
     assert sink.read_appended(spark, table).count() == 1
+
+
+def test_streams_keep_rows_stored_before(spark, sf01):
+    table, rejects = fresh_path(spark, "tx"), fresh_path(spark, "rej")
+    old = decode.decode_transactions(messages(spark, SAMPLES[:1]))
+    old.write.parquet(table)
+    total = 1
+    for name in ("first", "second"):  # the second stream starts from a checkpoint of its own
+        stream = source.stream_source(spark, "parquet", {"pathGlobFilter": "pos_messages.parquet"}, path=sf01)
+        total += sum(n for _, n in sink.stream_append(stream, table, rejects, fresh_path(spark, name)))
+        assert sink.read_appended(spark, table).count() == total
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    good = '{"product_id": 9, "store_id": 3, "quantity": 6, "price": 1e1, "timestamp": "2016-01-23T07:00:00"}'
+    # deliberately broken variants of a valid message
+    broken = [good + " tail", good + good, good + ", " + good, good.replace('"', "'"), good.replace("6,", '" 6 ",', 1),
+              good.replace("1e1", '"1e1"')]
+    got = decode.classify(messages(spark, [m.encode() for m in [good, *broken]])).orderBy("offset").collect()
+    assert [r.reason for r in got] == [None, "not_json", "not_json", "not_json", "not_json", "bad_value", "bad_value"]
+    assert got[0]["_price"] == decimal.Decimal("10.00")

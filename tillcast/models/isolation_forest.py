@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField,
                                StructType)
 
@@ -95,52 +96,64 @@ _TREE_SCHEMA = StructType([
 ])
 
 
-def _tree_draw(ids: np.ndarray, seed: int, tree: int, m: int) -> np.ndarray:
-    """Positions of the ``m`` pool rows with the lowest hash of (seed, tree, id); ties by id."""
-    from tillcast.models.lstm import _mix
-    with np.errstate(over="ignore"):
-        salt = _mix(np.array([seed * 1_000_003 + tree], dtype=np.uint64))[0]
-        h = _mix(ids.astype(np.int64).view(np.uint64) ^ salt)
-    return np.lexsort((ids, h))[:m]
+def tree_samples(rows: DataFrame, n: int, n_trees: int, m: int, seed: int) -> DataFrame:
+    """The ``m`` rows of each tree: those of the whole table with the lowest hash of (seed, tree, id).
+
+    A row first joins the trees whose hash is below a cut that leaves a few more than ``m`` rows, so
+    only these reach the exact choice, whatever the table's size.
+    """
+    share = min(1.0, (m + 8 * math.sqrt(m) + 8) / max(n, 1))
+    place = F.xxhash64(F.lit(seed), F.col("tree"), F.col("id"))
+    cut = F.lit(int(-2 ** 63 + share * (2 ** 64 - 1)) if share < 1 else 2 ** 63 - 1)
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.xxhash64(F.lit(seed), t, F.col("id")) <= cut)
+    return (rows.withColumn("tree", F.explode(trees)).withColumn("place", place)
+            .withColumn("n", F.row_number().over(W.partitionBy("tree").orderBy("place", "id")))
+            .filter(F.col("n") <= m).drop("n"))
 
 
 def fit_forest(rows: DataFrame, features: list[str] = FEATURES, n_trees: int = N_TREES,
                max_samples: int = MAX_SAMPLES, seed: int = 42) -> dict:
     """Grow the forest on executors; returns the trees and the sample size m (model-sized).
 
-    The pool of ``n_trees * m`` rows with the lowest hash of (seed, id) is one top-k over
-    the input; its size is fixed by the forest's parameters, never by the data, so it is
-    broadcast. Each tree then draws its own ``m`` rows from the pool by a second hash and
-    trees are grown in parallel tasks.
+    Every tree has its own sample of the whole table and is grown where its sample is.
     """
-    spark = rows.sparkSession
     n = rows.count()
     m = min(max_samples, n)
     depth_limit = int(math.ceil(math.log2(m))) if m > 1 else 0
-    ranked = rows.select("id", *features).withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
-    pool = ranked.orderBy("_h", "id").limit(n_trees * m).drop("_h").toPandas()
-    pool_bc = spark.sparkContext.broadcast((pool["id"].to_numpy(dtype=np.int64),
-                                            pool[features].to_numpy(dtype=np.float64)))
 
-    def grow(batches):
-        ids, x = pool_bc.value
-        for pdf in batches:
-            out = []
-            for tree_id in pdf["tree"].astype(int):
-                picked = _tree_draw(ids, seed, tree_id, m)
-                t = grow_tree(x[picked], np.random.default_rng([seed, tree_id]), depth_limit)
-                out.append({"tree": tree_id, **t})
-            if out:
-                yield pd.DataFrame(out)
-
-    tree_ids = spread(spark.range(n_trees).select(F.col("id").cast("int").alias("tree")), spark, "tree")
-    trees = tree_ids.mapInPandas(grow, _TREE_SCHEMA).collect()
-    pool_bc.unpersist()
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["place", "id"])
+        tree = int(pdf["tree"].iloc[0])
+        grown = grow_tree(pdf[features].to_numpy(dtype=np.float64), np.random.default_rng([seed, tree]), depth_limit)
+        return pd.DataFrame([{"tree": tree, **grown}])
+
+    samples = tree_samples(rows.select("id", *features), n, n_trees, m, seed)
+    trees = samples.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect()
     forest = [{k: np.asarray(r[k]) for k in ("feature", "threshold", "left", "right", "size", "depth")}
               for r in sorted(trees, key=lambda r: r["tree"])]
     return {"trees": forest, "m": m}
 
 
+def exact_quantile(values: DataFrame, column: str, q: float) -> float | None:
+    """The linearly interpolated quantile of a column; null for an empty table.
+
+    An approximate quantile on either side brackets the exact one. Values below the bracket are only
+    counted, and only those inside it are sorted.
+    """
+    n, low, high = values.agg(F.count(column), *[F.percentile_approx(column, min(max(q + d, 0.0), 1.0), 10_000)
+                                                 for d in (-0.001, 0.001)]).first()
+    if not n:
+        return None
+    at = q * (n - 1)
+    place = math.floor(at)
+    below, inside = values.agg(F.count_if(F.col(column) < low), F.count_if(F.col(column).between(low, high))).first()
+    if place < below or place + 1 >= below + inside:
+        low, below = None, 0  # the bracket missed, as it may in a small table or at either end
+    rows = values.select(column) if low is None else values.filter(F.col(column).between(low, high)).select(column)
+    found = [r[0] for r in rows.orderBy(column).offset(place - below).limit(2).collect()]
+    return found[0] + (at - place) * (found[-1] - found[0])
+
+
 def score_rows(spark: SparkSession, rows: DataFrame, forest: dict, features: list[str] = FEATURES) -> DataFrame:
     """Anomaly score 2^(-E[h] / c(m)) for every row."""
     bc = spark.sparkContext.broadcast(forest)
@@ -161,18 +174,13 @@ def score_rows(spark: SparkSession, rows: DataFrame, forest: dict, features: lis
 
 def isolation_forest(spark: SparkSession, rows: DataFrame, features: list[str] = FEATURES,
                      n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = 42,
-                     contamination: float = CONTAMINATION, exact_percentile: bool = True) -> DataFrame:
-    """(id, score, forest_flag): flagged when the score is strictly above the (1 - contamination) quantile.
-
-    ``exact_percentile=False`` switches to ``percentile_approx`` for very large inputs.
-    """
+                     contamination: float = CONTAMINATION) -> DataFrame:
+    """(id, score, forest_flag): flagged when the score is strictly above the (1 - contamination) quantile."""
     inputs = rows.select("id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
     inputs = inputs.checkpoint()
     forest = fit_forest(inputs, features, n_trees, max_samples, seed)
     scores = score_rows(spark, spread(inputs, spark), forest, features).checkpoint()
-    q = 1.0 - contamination
-    agg = F.percentile("score", q) if exact_percentile else F.percentile_approx("score", q, 1_000_000)
-    threshold = scores.agg(agg).first()[0]
+    threshold = exact_quantile(scores, "score", 1.0 - contamination)
     if threshold is None:
         return scores.withColumn("forest_flag", F.lit(False))
     return scores.withColumn("forest_flag", F.col("score") > F.lit(float(threshold)))

@@ -59,8 +59,12 @@ def _design(t: np.ndarray, cps: np.ndarray, day_numbers: np.ndarray) -> np.ndarr
     return np.column_stack([np.ones_like(t), t, hinge, _weekly(day_numbers)])
 
 
-def fit_and_forecast(dates: np.ndarray, y: np.ndarray, periods: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(future day numbers, yhat, lower, upper) for one series of at least 2 observations."""
+def fit_and_forecast(dates: np.ndarray, y: np.ndarray, periods: int,
+                     last: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(future day numbers, yhat, lower, upper) for one series of at least 2 observations.
+
+    The forecast starts after day ``last``, by default the last observed one.
+    """
     order = np.argsort(dates, kind="stable")
     days = dates[order].astype(np.float64)
     y = y[order].astype(np.float64)
@@ -77,7 +81,7 @@ def fit_and_forecast(dates: np.ndarray, y: np.ndarray, periods: int) -> tuple[np
     resid = ys - a @ beta
     dof = max(len(ys) - 2, 1)
     sigma = float(np.sqrt(resid @ resid / dof))
-    future = days[-1] + np.arange(1, periods + 1, dtype=np.float64)
+    future = (days[-1] if last is None else last) + np.arange(1, periods + 1, dtype=np.float64)
     tf = (future - start) / span
     yhat = _design(tf, cps, future) @ beta
     growth = np.sqrt(1.0 + np.arange(1, periods + 1) / len(ys))
@@ -89,14 +93,16 @@ _EPOCH = dt.date(1970, 1, 1)
 
 
 def seasonal_forecast(sales: DataFrame, periods: int = 7, keys: list[str] = ["product_id", "store_id"]) -> DataFrame:
-    """Forecast ``periods`` days after each series' last date; series with under 2 values give none."""
-    history = sales.filter(F.col("total_quantity").isNotNull()).select(
+    """Forecast ``periods`` days after each series' last sale date; series with under 2 quantities give none."""
+    history = sales.select(
         *keys, F.unix_date("sale_date").alias("day"), F.col("total_quantity").cast("double").alias("y"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        last = pdf["day"].max()
+        pdf = pdf.dropna(subset=["y"])
         if len(pdf) < 2:
             return pd.DataFrame({c: [] for c in FORECAST_SCHEMA.names})
-        future, yhat, lower, upper = fit_and_forecast(pdf["day"].to_numpy(), pdf["y"].to_numpy(), periods)
+        future, yhat, lower, upper = fit_and_forecast(pdf["day"].to_numpy(), pdf["y"].to_numpy(), periods, last)
         return pd.DataFrame({
             "product_id": np.repeat(pdf["product_id"].iloc[0], periods).astype("int64"),
             "store_id": np.repeat(pdf["store_id"].iloc[0], periods).astype("int64"),

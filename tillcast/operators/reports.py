@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numeric import exact_mean
 from tillcast.functions.labels import product_label, store_label, thousands
 
 
@@ -76,7 +77,7 @@ def report_labels(sales: DataFrame) -> DataFrame:
     q = F.col("total_quantity")
     per_pair = sales.groupBy("store_id", "product_id").agg(
         F.coalesce(F.sum(q), F.lit(0)).cast("bigint").alias("total_units"),
-        F.avg(q.cast("decimal(20,0)")).alias("_avg"))
+        exact_mean(F.sum(q), F.count(q), 1, 20).alias("_avg"))
     return per_pair.select(
         "store_id", "product_id", store_label(F.col("store_id")).alias("store_label"),
         product_label(F.col("product_id")).alias("product_label"), "total_units",

@@ -9,6 +9,7 @@ shared ``spark.checkpoint.dir`` in a folder of their own.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,19 @@ from tillcast.models.isolation_forest import isolation_forest as forest_flags
 from tillcast.models.recursive import recursive_forecast
 from tillcast.models.scalers import apply_scalers, fit_scalers, scaler_arrays
 from tillcast.models.seasonal import seasonal_forecast, short_history_forecast
-from tillcast.models.sequence_model import SequenceModel, history_frame, predict_sequences
+from tillcast.models.sequence_model import SequenceModel, predict_sequences
 from tillcast.operators import anomalies, features, history, inventory, recent, reports
 from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
 from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, stream_rollup, training_run
 from tillcast.plans.catalog import Tables
-from tillcast.session import fresh_path
+from tillcast.session import fresh_path, path_exists, shared_root
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.tables import table_scan
 from tillcast.streaming import decode, publish, sink, source
 
+log = logging.getLogger(__name__)
+
 # Fixed run parameters, so that reruns over the same tables give the same rows.
 RUN_DATE = dt.date(2016, 2, 6)
 RUN_TIME = dt.datetime(2016, 2, 6, 2, 0, 0)
@@ -272,14 +275,19 @@ def publish_transactions(spark, root):
 
 # Sequence model
 
-_MODELS: dict[str, SequenceModel] = {}
+def model_path(spark: SparkSession, sales: DataFrame) -> str:
+    """Where the model of exactly these sales rows is kept; a changed table has another path."""
+    content = sales.agg(F.count("*"), F.bit_xor(F.xxhash64(*sales.columns)), F.sum(F.hash(*sales.columns))).first()
+    return f"{shared_root(spark)}/tillcast/models/" + "-".join(f"{x or 0:x}" for x in content)
 
 
 def trained_model(spark: SparkSession, root: str) -> SequenceModel:
-    """The model trained on this folder's sales table, trained once per process."""
-    if root not in _MODELS:
-        _MODELS[root] = training_run.train_sequence_model(spark, _tables(spark, root).daily_sales, seed=SEED)
-    return _MODELS[root]
+    """The saved model of this folder's sales table; it is trained and saved first if there is none."""
+    sales = _tables(spark, root).daily_sales
+    path = model_path(spark, sales)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        save_model(spark, training_run.train_sequence_model(spark, sales, seed=SEED), path)
+    return load_model(spark, path)
 
 
 def train_validation_split(spark, root):
@@ -299,14 +307,18 @@ def apply_scalers_job(spark, root):
 
 
 def lstm_train(spark, root):
-    return history_frame(spark, trained_model(spark, root))
+    """Train, validate and save the model of the sales table; returns the history of its epochs.
+
+    Later scoring jobs over the same table load the saved model.
+    """
+    sales = _tables(spark, root).daily_sales
+    epochs, metrics, _ = training_run.lstm_training_run(spark, sales, model_path(spark, sales), seed=SEED)
+    log.info("validation metrics: %s", metrics.asDict())
+    return epochs
 
 
 def lstm_training_run(spark, root):
-    epochs, _, model = training_run.lstm_training_run(spark, _tables(spark, root).daily_sales,
-                                                      fresh_path(spark, "model"), seed=SEED)
-    _MODELS.setdefault(root, model)
-    return epochs
+    return lstm_train(spark, root)
 
 
 def lstm_predict(spark, root):
@@ -340,7 +352,12 @@ def forecast_7_days(spark, root):
 
 
 def forecast_90_days(spark, root):
-    daily, _, _ = forecasting.forecast_90_days(_tables(spark, root).daily_sales, trained_model(spark, root))
+    """The daily 90-day forecast; its weekly and monthly summaries are written beside it."""
+    daily, weekly, monthly = forecasting.forecast_90_days(_tables(spark, root).daily_sales, trained_model(spark, root))
+    path = fresh_path(spark, "forecast-90-days")
+    for name, summary in (("weekly", weekly), ("monthly", monthly)):
+        summary.write.parquet(f"{path}/{name}")
+    log.info("forecast summaries written to %s", path)
     return daily
 
 

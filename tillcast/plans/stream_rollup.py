@@ -21,17 +21,17 @@ from tillcast.operators.rollup import ROLLUP_KEY, rollup_lines
 from tillcast.plans.sales_refresh import upsert_into
 from tillcast.sources.sales_table import read_sales
 from tillcast.streaming.decode import classify, decoded_rows, rejected_rows
-from tillcast.streaming.sink import BATCH_COL, write_batch
+from tillcast.streaming.sink import BATCH_COL, STREAM_COL, stream_name, write_batch
 
 LINE_DATE = "line_date"
 
 
-def append_lines(lines: DataFrame, lines_path: str, batch_id: int) -> None:
-    """Write one batch's lines under (line_date, batch id); a replay replaces its own folders."""
+def append_lines(lines: DataFrame, lines_path: str, stream: str, batch_id: int) -> None:
+    """Write one batch's lines under (line_date, stream, batch id); a replay replaces its own folders."""
     (lines.withColumn(LINE_DATE, F.to_date("timestamp"))
-     .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+     .withColumn(STREAM_COL, F.lit(stream)).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(LINE_DATE, BATCH_COL).parquet(lines_path))
+     .partitionBy(LINE_DATE, STREAM_COL, BATCH_COL).parquet(lines_path))
 
 
 def lines_of_dates(spark: SparkSession, lines_path: str, dates: list) -> DataFrame:
@@ -42,7 +42,7 @@ def lines_of_dates(spark: SparkSession, lines_path: str, dates: list) -> DataFra
     """
     folders = [f"{lines_path}/{LINE_DATE}={d.isoformat()}" for d in dates]
     return (spark.read.option("basePath", lines_path).parquet(*folders)
-            .filter(F.col(LINE_DATE).isin(dates)).drop(LINE_DATE, BATCH_COL))
+            .filter(F.col(LINE_DATE).isin(dates)).drop(LINE_DATE, STREAM_COL, BATCH_COL))
 
 
 def stream_daily_rollup(stream: DataFrame, lines_path: str, rejects_path: str, sales_path: str,
@@ -62,8 +62,8 @@ def stream_daily_rollup(stream: DataFrame, lines_path: str, rejects_path: str, s
         spark = batch.sparkSession
         classified = classify(batch).persist()
         valid = decoded_rows(classified)
-        append_lines(valid, lines_path, batch_id)
-        write_batch(rejected_rows(classified), rejects_path, batch_id)
+        append_lines(valid, lines_path, stream_name(checkpoint), batch_id)
+        write_batch(rejected_rows(classified), rejects_path, stream_name(checkpoint), batch_id)
         dates = [r[0] for r in valid.select(F.to_date("timestamp")).distinct().collect()]
         classified.unpersist()
         if dates:

@@ -47,8 +47,11 @@ def lstm_training_run(spark: SparkSession, sales: DataFrame, artefact_path: str,
                       max_epochs: int = 50):
     """Features, sequences, split, scaling, training, metrics and saved artefacts.
 
-    Returns (epoch history, validation metrics, model).
+    Returns (epoch history, validation metrics, model). The metrics are one row, also written
+    beside the artefacts, in the folder ``<artefact_path>-metrics``.
     """
     model = train_sequence_model(spark, sales, seed=seed, max_epochs=max_epochs)
     save_model(spark, model, artefact_path)
-    return history_frame(spark, model), validation_metrics(spark, sales, model), model
+    metrics = f"{artefact_path}-metrics"
+    validation_metrics(spark, sales, model).write.mode("overwrite").parquet(metrics)
+    return history_frame(spark, model), spark.read.parquet(metrics).first(), model

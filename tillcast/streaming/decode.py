@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ["product_id", "store_id", "quantity", "price", "timestamp"]
-_RAW_SCHEMA = ", ".join(f"`{f}` STRING" for f in FIELDS)
+_RAW_TYPES = ", ".join(f"`{f}`: STRING" for f in FIELDS)
+
+#: Columns of a decoded sale line.
+SALE_LINES = ("partition int, offset bigint, product_id int, store_id bigint, quantity int, price decimal(10,2), "
+              "timestamp timestamp_ntz")
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
@@ -23,14 +27,14 @@ def _try_cast(col: Column, type_name: str) -> Column:
     return col.try_cast(type_name)
 
 
-def _typed(raw: Column) -> dict[str, Column]:
+def _typed(raw: Column, text: Column) -> dict[str, Column]:
     """Each field converted to its type, null when the text is not of the right kind."""
     def integer(name: str, type_name: str) -> Column:
-        t = F.trim(raw[name])
-        return F.when(t.rlike(INTEGER_TEXT), _try_cast(t, type_name))
+        return F.when(raw[name].rlike(INTEGER_TEXT), _try_cast(raw[name], type_name))
 
-    price_text = F.trim(raw["price"])
-    price = F.when(price_text.rlike(DECIMAL_TEXT),
+    price_text = raw["price"]
+    exponent = price_text.rlike("[eE]") & text.rlike(r'"price"\s*:\s*"')  # plain decimals only inside a string
+    price = F.when(price_text.rlike(DECIMAL_TEXT) & ~exponent,
                    _try_cast(F.round(_try_cast(price_text, "decimal(38,18)"), 2), "decimal(10,2)"))
     ts_text = raw["timestamp"]
     ts = F.when(ts_text.rlike(LOCAL_DATETIME_TEXT), _try_cast(ts_text, "timestamp_ntz"))
@@ -46,12 +50,14 @@ def classify(messages: DataFrame) -> DataFrame:
     would copy the parser into every branch of the condition.
     """
     text = F.col("value").cast("string")
+    # Inside brackets, text after the object breaks the list, and a second object makes it longer.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_RAW_TYPES}>>", {"allowSingleQuotes": "false"})
     parse = F.struct(F.is_valid_utf8(text).alias("utf8"), F.json_object_keys(text).alias("keys"),
-                     F.from_json(text, _RAW_SCHEMA).alias("raw"))
+                     F.when(F.size(listed) == 1, listed[0]).alias("raw"))
     staged = messages.select("*", F.explode(F.array(parse)).alias("_p"))
     raw_col = F.col("_p.raw")
     keys = F.col("_p.keys")
-    typed = _typed(raw_col)
+    typed = _typed(raw_col, F.col("value").cast("string"))
     missing = F.lit(False)
     null_field = F.lit(False)
     bad = F.lit(False)
@@ -61,7 +67,7 @@ def classify(messages: DataFrame) -> DataFrame:
         bad = bad | typed[f].isNull()
     reason = (F.when(F.col("value").isNull(), "not_json")
               .when(~F.col("_p.utf8"), "not_utf8")
-              .when(keys.isNull(), "not_json")
+              .when(keys.isNull() | raw_col.isNull(), "not_json")
               .when(missing, "missing_field")
               .when(null_field, "null_field")
               .when(bad, "bad_value"))

@@ -1,7 +1,9 @@
 """Stream append of decoded sale lines into the transactions table.
 
-Each micro-batch is written as its own partition folder ``ingest_batch=<id>``
-with a dynamic partition overwrite. Batch ids and their offsets are fixed by
+Each micro-batch is written as its own partition folder
+``ingest_stream=<stream>/ingest_batch=<id>`` with a dynamic partition overwrite. The stream's
+name comes from its checkpoint, so another stream into the same table, or rows stored there
+before, are never touched. Batch ids and their offsets are fixed by
 the checkpoint, so a batch replayed after a crash replaces exactly what its
 first attempt wrote: a restart never stores a record twice. Valid lines and
 rejects of one batch are written in the same batch function.
@@ -9,20 +11,26 @@ rejects of one batch are written in the same batch function.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillcast.streaming.decode import classify, decoded_rows, rejected_rows
+from tillcast.streaming.decode import SALE_LINES, classify, decoded_rows, rejected_rows
 
-BATCH_COL = "ingest_batch"
+STREAM_COL, BATCH_COL = "ingest_stream", "ingest_batch"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+def stream_name(checkpoint: str) -> str:
+    """A name that stays the same whenever a stream restarts from this checkpoint."""
+    return "s" + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def write_batch(df: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    (df.withColumn(STREAM_COL, F.lit(stream)).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(path))
+     .partitionBy(STREAM_COL, BATCH_COL).parquet(path))
 
 
 def stream_append(stream: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
@@ -37,8 +45,8 @@ def stream_append(stream: DataFrame, table_path: str, rejects_path: str, checkpo
         classified = classify(batch).persist()
         appended = Observation(f"appended-{uuid.uuid4().hex}")
         write_batch(decoded_rows(classified).observe(appended, F.count(F.lit(1)).alias("rows")),
-                    table_path, batch_id)
-        write_batch(rejected_rows(classified), rejects_path, batch_id)
+                    table_path, stream_name(checkpoint), batch_id)
+        write_batch(rejected_rows(classified), rejects_path, stream_name(checkpoint), batch_id)
         counts.append((batch_id, int(appended.get["rows"])))
         classified.unpersist()
 
@@ -49,5 +57,6 @@ def stream_append(stream: DataFrame, table_path: str, rejects_path: str, checkpo
     return counts
 
 
-def read_appended(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(BATCH_COL)
+def read_appended(spark, table_path: str, schema: str = SALE_LINES) -> DataFrame:
+    """All rows of the table: those of every stream, and those stored in it before."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_path)
