@@ -48,6 +48,10 @@ class Tables:
     def demand_forecasts(self) -> DataFrame:
         return self.read("demand_forecasts")
 
+    @cached_property
+    def recent_sales(self) -> DataFrame:
+        return self.read("recent_sales")
+
     @cached_property
     def anomaly_log(self) -> DataFrame:
         return self.read("anomaly_log")

@@ -20,6 +20,7 @@ from tillcast.models.recursive import recursive_forecast
 from tillcast.models.scalers import apply_scalers, fit_scalers, scaler_arrays
 from tillcast.models.seasonal import seasonal_forecast, short_history_forecast
 from tillcast.models.sequence_model import SequenceModel, predict_sequences
+from tillcast.operators import forecast_accuracy as accuracy
 from tillcast.operators import anomalies, features, history, inventory, recent, reports
 from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
@@ -317,6 +318,13 @@ def lstm_train(spark, root):
     return epochs
 
 
+def model_validation(spark, root):
+    """Errors of the saved model on the samples its training held out; without a saved model, one is made first."""
+    sales = _tables(spark, root).daily_sales
+    trained_model(spark, root)
+    return training_run.saved_model_report(spark, sales, model_path(spark, sales))
+
+
 def lstm_training_run(spark, root):
     return lstm_train(spark, root)
 
@@ -351,6 +359,21 @@ def forecast_7_days(spark, root):
     return forecasting.forecast_days(_tables(spark, root).daily_sales, trained_model(spark, root), 7)
 
 
+def forecast_accuracy(spark, root):
+    t = _tables(spark, root)
+    return accuracy.forecast_accuracy(t.demand_forecasts, t.recent_sales)
+
+
+def reorder_plan(spark, root):
+    t = _tables(spark, root)
+    return accuracy.reorder_plan(t.demand_forecasts, t.daily_sales)
+
+
+def requested_series(spark, root):
+    t = _tables(spark, root)
+    return accuracy.requested_series(t.forecast_requests, t.daily_sales)
+
+
 def forecast_90_days(spark, root):
     """The daily 90-day forecast; its weekly and monthly summaries are written beside it."""
     daily, weekly, monthly = forecasting.forecast_90_days(_tables(spark, root).daily_sales, trained_model(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models import lstm
-from tillcast.models.artefacts import save_model
+from tillcast.models.artefacts import load_model, save_model
 from tillcast.models.metrics import forecast_metrics
 from tillcast.models.scalers import apply_scalers, fit_scalers, scaler_arrays, train_validation_split
 from tillcast.models.sequence_model import SequenceModel, history_frame, predict_sequences, train_lstm
@@ -43,6 +43,16 @@ def validation_metrics(spark: SparkSession, sales: DataFrame, model: SequenceMod
     return forecast_metrics(scored, "y", "prediction")
 
 
+def saved_model_report(spark: SparkSession, sales: DataFrame, artefact_path: str, n_stores: int = N_STORES) -> DataFrame:
+    """Sample counts and validation errors of the model saved at ``artefact_path``; trains nothing."""
+    split = split_samples(sales, n_stores).checkpoint()
+    counts = split.agg(F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "validation")).first()
+    scored = predict_sequences(split.filter(F.col("split") == "validation").select("target_id", "y", "x"),
+                               load_model(spark, artefact_path))
+    return forecast_metrics(scored, "y", "prediction").select(
+        F.lit(counts[0]).alias("n_train"), F.lit(counts[1]).alias("n_validation"), "rmse", "mae", "mape")
+
+
 def lstm_training_run(spark: SparkSession, sales: DataFrame, artefact_path: str, seed: int = 42,
                       max_epochs: int = 50):
     """Features, sequences, split, scaling, training, metrics and saved artefacts.
