@@ -3,7 +3,7 @@
 The target is given as a format and options, so the same code writes a JDBC
 database (``format='jdbc'`` with ``url`` and ``dbtable``; ``truncate`` keeps the
 table definition and ``batchsize`` sets rows per round trip) or a file table
-(``path``; ``maxRecordsPerFile`` bounds each write batch).
+(``path``), whose files have Spark's usual sizes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ REPLICA_SALES_COLUMNS = ["sale_date", "store_id", "product_id", "total_quantity"
 def _batched(writer, fmt: str, batch_size: int):
     if fmt == "jdbc":
         return writer.option("truncate", "true").option("batchsize", str(batch_size))
-    return writer.option("maxRecordsPerFile", str(batch_size))
+    return writer
 
 
 def ensure_table(spark: SparkSession, schema: StructType, fmt: str, options: dict) -> None:
@@ -49,10 +49,7 @@ def replica_sales_rows(sales: DataFrame, schema: StructType) -> DataFrame:
 
 def top_flagged_anomalies(log: DataFrame, n: int, copied_at) -> DataFrame:
     """The ``n`` flagged rows with the highest signed z (nulls first, ties by lower id)."""
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("z_score").desc_nulls_first(), F.col("id").asc())
-    top = (log.filter(F.col("anomaly_flag")).withColumn("_rank", F.row_number().over(w))
-           .filter(F.col("_rank") <= n))
+    top = log.filter(F.col("anomaly_flag")).orderBy(F.col("z_score").desc_nulls_first(), F.col("id").asc()).limit(n)
     return top.select(F.col("id").alias("source_id"), "store_id", "product_id", "anomaly_flag", "z_score",
                       F.lit(copied_at).cast("timestamp_ntz").alias("detected_at"))
 
