@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import re
 
 from pyspark.sql import functions as F
 
@@ -52,8 +53,8 @@ def test_upsert_replaces_keys_keeps_other_feed_and_is_repeatable(spark):
         "id", "product_id", "sale_date", "total_quantity").collect())
     assert first == second
     assert len(first) == 3
-    assert (3, 7, dt.date(2024, 1, 1), 5) in first
-    assert {r[0] for r in first} == {1, 2, 3}
+    assert (7, dt.date(2024, 1, 1), 5) in [r[1:] for r in first]
+    assert [r[0] for r in first][:2] == [1, 2] and len({r[0] for r in first}) == 3
 
 
 def test_add_columns_is_repeatable(spark):
@@ -96,5 +97,45 @@ def test_upsert_into_a_new_table_starts_it(spark):
     assert sales_table.read_sales(spark, path).columns == sales_table.read_sales(spark, fresh_path(spark, "x")).columns
     sales_refresh.upsert_into(spark, path, daily_rollup(lines(spark)))
     stored = sales_table.read_sales(spark, path).orderBy("sale_date").collect()
-    assert [(r["id"], r["sale_date"], r["total_quantity"]) for r in stored] == \
-        [(1, dt.date(2024, 1, 1), 5), (2, dt.date(2024, 1, 2), 1)]
+    assert [(r["sale_date"], r["total_quantity"]) for r in stored] == [(dt.date(2024, 1, 1), 5), (dt.date(2024, 1, 2), 1)]
+    assert stored[1]["id"] == stored[0]["id"] + 1
+
+
+def test_upsert_reads_only_touched_months(spark):
+    path = fresh_path(spark, "sales")
+    sales_table.write_sales(spark, sales_frame(spark, list(range(90))), path)
+    months = sales_table.months_of(daily_rollup(lines(spark)))
+    rows = sales_table.read_sales(spark, path, months)
+    assert months == ["2024-01"] and rows.count() == 31 and len(rows.inputFiles()) == 3
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*sale_month", plan)
+    before = {f for f in rows.inputFiles() if "2024-01" not in f}
+    sales_refresh.upsert_into(spark, path, daily_rollup(lines(spark)))
+    after = sales_table.read_sales(spark, path)
+    assert after.count() == 92 and before < set(after.inputFiles())
+
+
+def test_added_columns_rewrite_no_data(spark):
+    path = fresh_path(spark, "sales")
+    sales_table.write_sales(spark, sales_frame(spark, [1, 2]).drop("lag_1"), path)
+    files = sales_table.read_sales(spark, path).inputFiles()
+    assert sales_table.add_columns(spark, path) == ["lag_1"]
+    assert sales_table.read_sales(spark, path).inputFiles() == files
+
+
+def test_rows_without_a_date_survive_an_upsert_once(spark):
+    path = fresh_path(spark, "sales")
+    undated = sales_frame(spark, [4]).withColumn("sale_date", F.lit(None).cast("date"))
+    sales_table.write_sales(spark, undated, path)
+    d = dt.datetime(2024, 1, 1, 10)
+    sold = [(1, 5, 1, 4, decimal.Decimal("2.00"), None), (2, 5, 1, 4, decimal.Decimal("2.00"), d)]
+    for _ in range(2):
+        sales_refresh.upsert_into(spark, path, daily_rollup(spark.createDataFrame(sold, TRANSACTIONS)))
+        assert sales_table.read_sales(spark, path).count() == 3
+
+
+def test_late_rows_reroll_whole_days(spark):
+    from tillcast.operators.rollup import late_row_rollup
+    assert {r["sale_date"]: r["total_quantity"] for r in late_row_rollup(lines(spark), 1).collect()} == \
+        {dt.date(2024, 1, 1): 5, dt.date(2024, 1, 2): 1}
+    assert late_row_rollup(lines(spark), 3).count() == 0

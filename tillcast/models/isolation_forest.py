@@ -1,11 +1,9 @@
 """One global isolation forest over the sales rows (Liu, Ting and Zhou, 2008).
 
-Sampling is by hash, so it depends on the seed and row ids only: a bounded
-pool of ``trees * m`` rows with the lowest hash of (seed, id) is taken with one
-top-k, and each tree draws its ``m`` rows from the pool by a second hash of
-(seed, tree, id). Trees are grown in parallel tasks, collected (at most 100
-trees of 511 nodes) and broadcast, and every row is scored in Arrow batches. The flag threshold is the 95th percentile of all
-scores with linear interpolation.
+Sampling is by hash, so it depends on the seed and row ids only: each tree takes the ``m`` rows of
+the whole table with the lowest hash of (seed, tree, id). Trees are grown in parallel tasks,
+collected (at most 100 trees of 511 nodes) and broadcast, and every row is scored in Arrow batches.
+The flag threshold is the 95th percentile of all scores with linear interpolation.
 """
 
 from __future__ import annotations
@@ -14,10 +12,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StructField,
                                StructType)
 
 from tillcast.session import spread
@@ -154,33 +152,31 @@ def exact_quantile(values: DataFrame, column: str, q: float) -> float | None:
     return found[0] + (at - place) * (found[-1] - found[0])
 
 
-def score_rows(spark: SparkSession, rows: DataFrame, forest: dict, features: list[str] = FEATURES) -> DataFrame:
-    """Anomaly score 2^(-E[h] / c(m)) for every row."""
-    bc = spark.sparkContext.broadcast(forest)
-    schema = StructType([StructField("id", LongType()), StructField("score", DoubleType())])
+def scorer(spark: SparkSession, forest: dict, features: list[str] = FEATURES) -> Column:
+    """A row's anomaly score 2^(-E[h] / c(m)), from its feature columns."""
+    shared = spark.sparkContext.broadcast(forest)
 
-    def run(batches):
-        f = bc.value
-        norm = float(average_path(np.array([f["m"]]))[0]) or 1.0
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=np.float64)
-            total = np.zeros(len(x))
-            for tree in f["trees"]:
-                total += path_lengths(tree, x)
-            mean_path = total / max(len(f["trees"]), 1)
-            yield pd.DataFrame({"id": pdf["id"].astype("int64"), "score": np.power(2.0, -mean_path / norm)})
-    return rows.select("id", *[F.col(c).cast("double") for c in features]).mapInPandas(run, schema)
+    @F.pandas_udf(DoubleType())
+    def score(*columns: pd.Series) -> pd.Series:
+        trees, x = shared.value["trees"], np.column_stack(columns)
+        depth = sum((path_lengths(tree, x) for tree in trees), np.zeros(len(x))) / max(len(trees), 1)
+        norm = float(average_path(np.array([shared.value["m"]]))[0]) or 1.0
+        return pd.Series(np.power(2.0, -depth / norm))
+    return score(*[number(c) for c in features])
+
+
+def number(feature: str) -> Column:
+    """A feature as the forest reads it: a double, null as 0."""
+    return F.coalesce(F.col(feature).cast("double"), F.lit(0.0))
 
 
 def isolation_forest(spark: SparkSession, rows: DataFrame, features: list[str] = FEATURES,
                      n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = 42,
                      contamination: float = CONTAMINATION) -> DataFrame:
-    """(id, score, forest_flag): flagged when the score is strictly above the (1 - contamination) quantile."""
-    inputs = rows.select("id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
-    inputs = inputs.checkpoint()
-    forest = fit_forest(inputs, features, n_trees, max_samples, seed)
-    scores = score_rows(spark, spread(inputs, spark), forest, features).checkpoint()
-    threshold = exact_quantile(scores, "score", 1.0 - contamination)
-    if threshold is None:
-        return scores.withColumn("forest_flag", F.lit(False))
-    return scores.withColumn("forest_flag", F.col("score") > F.lit(float(threshold)))
+    """All columns with ``score`` and ``forest_flag``, set if the score is strictly above the (1 - contamination) quantile."""
+    rows = spread(rows, spark).checkpoint()
+    forest = fit_forest(rows.select("id", *[number(c).alias(c) for c in features]), features, n_trees, max_samples, seed)
+    scored = rows.withColumn("score", scorer(spark, forest, features)).checkpoint()
+    threshold = exact_quantile(scored, "score", 1.0 - contamination)
+    above = F.lit(False) if threshold is None else F.col("score") > threshold
+    return scored.withColumn("forest_flag", above)

@@ -11,9 +11,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
-from tillcast.models.sequence_model import to_matrix
+from tillcast.models.sequence_model import flat_to_matrix
 from tillcast.operators.horizon import horizon_columns
 from tillcast.functions.numeric import half_up
 
@@ -36,21 +36,19 @@ def roll_forward(x: np.ndarray, predict, days: int) -> np.ndarray:
 def recursive_forecast(sequences: DataFrame, model, days: int, keys: list[str] = ["store_id"]) -> DataFrame:
     """One row per group and 0-based step: date = last_date + step + 1, unrounded prediction."""
     key_fields = [f for f in sequences.schema.fields if f.name in keys]
-    schema = StructType(key_fields + [StructField("step", IntegerType()), StructField("prediction", DoubleType())])
+    schema = StructType(key_fields + [StructField("last_date", DateType()), StructField("step", IntegerType()), StructField("prediction", DoubleType())])
 
     def run(batches):
         for pdf in batches:
             if not len(pdf):
                 continue
-            preds = roll_forward(to_matrix(pdf["x"]), model.predict_raw, days)
-            out = pdf[keys].loc[pdf.index.repeat(days)].reset_index(drop=True)
+            preds = roll_forward(flat_to_matrix(pdf["x_flat"]), model.predict_raw, days)
+            out = pdf[[*keys, "last_date"]].loc[pdf.index.repeat(days)].reset_index(drop=True)
             out["step"] = np.tile(np.arange(days, dtype=np.int32), len(pdf))
             out["prediction"] = preds.ravel()
             yield out
-    stepped = sequences.select(*keys, "x").mapInPandas(run, schema)
-    origins = sequences.select(*keys, "last_date")
-    return (stepped.join(origins, keys)
-            .select(*keys, "step", F.date_add("last_date", F.col("step") + 1).alias("date"), "prediction"))
+    stepped = sequences.select(*keys, "last_date", F.flatten("x").alias("x_flat")).mapInPandas(run, schema)
+    return stepped.select(*keys, "step", F.date_add("last_date", F.col("step") + 1).alias("date"), "prediction")
 
 
 def daily_forecast(recursive: DataFrame, keys: list[str] = ["store_id"]) -> DataFrame:

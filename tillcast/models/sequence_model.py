@@ -54,12 +54,6 @@ class SequenceModel:
         return out * self.target_scale + self.target_mean
 
 
-def to_matrix(cells) -> np.ndarray:
-    """A pandas column of 14x8 nested arrays as one (B, 14, 8) float64 array."""
-    return np.array([np.stack(list(c)) for c in cells], dtype=np.float64) if len(cells) else \
-        np.zeros((0, lstm.SEQ_LEN, lstm.INPUT_SIZE))
-
-
 def flat_to_matrix(cells, t_len: int = lstm.SEQ_LEN) -> np.ndarray:
     """A pandas column of flattened sequences (one array of T*F values each) as (B, T, F)."""
     if not len(cells):
@@ -198,6 +192,6 @@ def predict_sequences(df: DataFrame, model: SequenceModel, x_col: str = "x",
     def run(batches):
         for pdf in batches:
             out = pdf[keep].copy()
-            out["prediction"] = model.predict_raw(to_matrix(pdf[x_col])) if len(pdf) else []
+            out["prediction"] = model.predict_raw(flat_to_matrix(pdf["x_flat"])) if len(pdf) else []
             yield out
-    return df.select(*keep, x_col).mapInPandas(run, schema)
+    return df.select(*keep, F.flatten(x_col).alias("x_flat")).mapInPandas(run, schema)

@@ -17,8 +17,8 @@ from tillcast.functions.numeric import half_up
 ZSCORE_THRESHOLD = 2.0
 
 
-def store_zscore(sales: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
-    """z of each row against its store's whole history, products pooled.
+def with_zscore(sales: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
+    """All columns with z of each row against its store's whole history, products pooled.
 
     Stores whose sample deviation is exactly 0 are dropped; stores with fewer than
     two values keep their rows with a null z.
@@ -29,11 +29,16 @@ def store_zscore(sales: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataF
              .filter(F.col("_sd").isNull() | (F.col("_sd") != 0)))
     z = F.when(F.col("_sd").isNotNull(), (q - F.col("_mean")) / F.col("_sd"))
     return (sales.join(stats, "store_id")
-            .select("id", "store_id", "product_id", "sale_date", "total_quantity",
-                    z.alias("z_score"),
+            .select(*[sales[c] for c in sales.columns], z.alias("z_score"),
                     F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("zscore_flag")))
 
 
+def store_zscore(sales: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
+    """The z-score and its flag for every row of a store that is not constant."""
+    return with_zscore(sales, threshold).select("id", "store_id", "product_id", "sale_date", "total_quantity",
+                                                "z_score", "zscore_flag")
+
+
 def combine_anomaly_flags(scored: DataFrame) -> DataFrame:
     """Rows flagged by either detector, once each, with both flags."""
     return (scored.filter(F.col("zscore_flag") | F.col("forest_flag"))
@@ -178,12 +183,12 @@ FROM top GROUP BY store_id
 """
 
 
-def fill_feature_nulls(sales: DataFrame) -> DataFrame:
-    """Detector inputs: missing price and stored features read as 0; quantity stays as it is."""
+def fill_feature_nulls(sales: DataFrame, *more: str) -> DataFrame:
+    """Detector inputs: missing price and stored features read as 0; quantity and columns in ``more`` stay as they are."""
     zero = F.lit(0).cast("decimal(10,2)")
     return sales.select("id", "store_id", "product_id", "sale_date", "total_quantity",
                         *[F.coalesce(F.col(c).cast("decimal(10,2)"), zero).alias(c)
-                          for c in ("avg_price", "lag_1", "lag_7", "rolling_mean_7")])
+                          for c in ("avg_price", "lag_1", "lag_7", "rolling_mean_7")], *more)
 
 
 FILL_FEATURE_NULLS_SQL = """

@@ -37,10 +37,14 @@ def last_sale_date(sales: DataFrame, keys: list[str] = ["store_id"]) -> DataFram
     return sales.groupBy(*keys).agg(F.max("sale_date").alias("last_sale_date"))
 
 
-def sales_trend(sales: DataFrame, start_date: dt.date, end_date: dt.date,
+def sales_trend(sales: DataFrame, start_date: dt.date | None = None, end_date: dt.date | None = None,
                 store_id: int | None = None) -> DataFrame:
-    """Units per store and day across products in an inclusive range (pushed to the scan)."""
-    rows = sales.filter(F.col("sale_date").between(F.lit(start_date), F.lit(end_date)))
+    """Units per store and day across products, of all dates or in an inclusive range (pushed to the scan)."""
+    rows = sales
+    if start_date is not None:
+        rows = rows.filter(F.col("sale_date") >= F.lit(start_date))
+    if end_date is not None:
+        rows = rows.filter(F.col("sale_date") <= F.lit(end_date))
     if store_id is not None:
         rows = rows.filter(F.col("store_id") == store_id)
     return (rows.groupBy("store_id", "sale_date")

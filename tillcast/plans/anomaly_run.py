@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import half_up
 from tillcast.models.isolation_forest import isolation_forest
 from tillcast.operators.anomalies import (anomaly_counts, anomaly_records, fill_feature_nulls,
-                                          most_anomalous_stores, store_zscore, top_anomalies_detail)
+                                          most_anomalous_stores, top_anomalies_detail, with_zscore)
 from tillcast.operators.features import refresh_features
 from tillcast.schemas import ANOMALIES
 
@@ -20,11 +20,15 @@ log = logging.getLogger(__name__)
 
 def score_sales(spark: SparkSession, sales: DataFrame, seed: int = 42) -> DataFrame:
     """Every row of a non-constant store with z, both flags and the detector inputs."""
-    inputs = fill_feature_nulls(refresh_features(sales))
-    z = store_zscore(sales).select("id", "z_score", "zscore_flag")
-    kept = inputs.join(z, "id").checkpoint()
-    forest = isolation_forest(spark, kept, seed=seed).select("id", "score", "forest_flag")
-    return kept.join(forest, "id")
+    return isolation_forest(spark, detector_inputs(sales), seed=seed)
+
+
+def detector_inputs(sales: DataFrame) -> DataFrame:
+    """Forest features and z-score of every row of a non-constant store.
+
+    Stores leave whole, so the features, which look back within a store's series, do not change.
+    """
+    return fill_feature_nulls(refresh_features(with_zscore(sales)), "z_score", "zscore_flag")
 
 
 def save_anomalies(spark: SparkSession, flagged: DataFrame, path: str, detected_at: dt.datetime) -> int:
@@ -37,7 +41,7 @@ def save_anomalies(spark: SparkSession, flagged: DataFrame, path: str, detected_
 def anomaly_detection_run(spark: SparkSession, sales: DataFrame, anomalies_path: str,
                           detected_at: dt.datetime, seed: int = 42):
     """Score, save the rows either detector flags, and return (flagged rows, reports)."""
-    scored = score_sales(spark, sales, seed).checkpoint()
+    scored = score_sales(spark, sales, seed)
     flagged = scored.filter(F.col("zscore_flag") | F.col("forest_flag"))
     saved = save_anomalies(spark, flagged, anomalies_path, detected_at)
     result = flagged.select(

@@ -11,6 +11,7 @@ from tillcast.models.sequence_model import SequenceModel, predict_sequences
 from tillcast.operators.horizon import forecast_monthly, forecast_weekly
 from tillcast.operators.recent import forecast_eligibility, latest_sequence
 
+HORIZONS = (1, 7, 90)
 DETAILS = {"no_data": "no data", "too_short": "under 14 rows", "too_few_clean": "under 14 clean rows"}
 
 
@@ -46,6 +47,30 @@ def forecast_days(sales: DataFrame, model: SequenceModel, days: int) -> DataFram
     return daily_forecast(recursive_forecast(latest_sequence(sales), model, days))
 
 
+def serve_forecasts(requests: DataFrame, sales: DataFrame, model: SequenceModel) -> DataFrame:
+    """Answer each request for 1, 7 or 90 days with one row per day, or with one row that says why not.
+
+    Each store is forecast once. Its days travel as one array, so a store that many requests name
+    is joined once per request, not once per request and day.
+    """
+    valid = ((F.col("product_id") > 0) & (F.col("store_id") > 0) & F.col("horizon_days").isin(*HORIZONS))
+    asked = requests.select("request_id", "product_id", "store_id", "horizon_days",
+                            F.coalesce(valid, F.lit(False)).alias("valid"))
+    stores = asked.filter("valid").select("store_id").distinct()
+    known = sales.join(stores, "store_id", "left_semi")
+    days = forecast_days(known, model, max(HORIZONS)).groupBy("store_id").agg(
+        F.array_sort(F.collect_list(F.struct("day", "date", "predicted_demand"))).alias("days"))
+    status = forecast_eligibility(known, asked.filter("valid")).select("store_id", F.col("status").alias("found"))
+    answers = asked.join(status.join(days, "store_id", "left"), "store_id", "left")
+    ok = F.col("valid") & (F.col("found") == "ok")
+    none = F.array(F.struct(F.lit(0).alias("day"), F.lit(None).cast("date").alias("date"),
+                            F.lit(None).cast("decimal(10,2)").alias("predicted_demand")))
+    return answers.select(
+        "request_id", "product_id", "store_id", F.when(F.col("valid"), F.col("found")).otherwise("invalid").alias("status"),
+        F.explode(F.when(ok, F.slice("days", 1, F.col("horizon_days"))).otherwise(none)).alias("d")).select(
+        "request_id", "product_id", "store_id", "status", "d.*")
+
+
 def forecast_90_days(sales: DataFrame, model: SequenceModel):
     daily = forecast_days(sales, model, 90)
     return daily, forecast_weekly(daily), forecast_monthly(daily)

@@ -21,10 +21,10 @@ from tillcast.models.scalers import apply_scalers, fit_scalers, scaler_arrays
 from tillcast.models.seasonal import seasonal_forecast, short_history_forecast
 from tillcast.models.sequence_model import SequenceModel, predict_sequences
 from tillcast.operators import forecast_accuracy as accuracy
-from tillcast.operators import anomalies, features, history, inventory, recent, reports
+from tillcast.operators import anomalies, features, history, inventory, recent, reconciliation, reports
 from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
-from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, stream_rollup, training_run
+from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, report_export as exports, stream_rollup, training_run
 from tillcast.plans.catalog import Tables
 from tillcast.session import fresh_path, path_exists, shared_root
 from tillcast.sources.csv_files import read_csv, write_csv
@@ -199,10 +199,8 @@ def anomaly_store_summary(spark, root):
 
 def isolation_forest(spark, root):
     """Forest flags over the detector inputs of every row of a non-constant store."""
-    sales = _tables(spark, root).daily_sales
-    kept = anomalies.fill_feature_nulls(features.refresh_features(sales)).join(
-        anomalies.store_zscore(sales).select("id"), "id")
-    return forest_flags(spark, kept, seed=SEED)
+    inputs = anomaly_run.detector_inputs(_tables(spark, root).daily_sales)
+    return forest_flags(spark, inputs, seed=SEED).select("id", "score", "forest_flag")
 
 
 def anomaly_detection_run(spark, root):
@@ -359,6 +357,23 @@ def forecast_7_days(spark, root):
     return forecasting.forecast_days(_tables(spark, root).daily_sales, trained_model(spark, root), 7)
 
 
+def serve_forecasts(spark, root):
+    """Answers to all forecast requests from the saved model; without a saved model, one is made first."""
+    t = _tables(spark, root)
+    return forecasting.serve_forecasts(t.forecast_requests, t.daily_sales, trained_model(spark, root))
+
+
+def report_export(spark, root):
+    """Export all reports as CSV files below the shared folder and return what they hold per store."""
+    t = _tables(spark, root)
+    return exports.report_export(spark, t.daily_sales, t.anomaly_log, trained_model(spark, root), fresh_path(spark, "reports"))
+
+
+def sales_reconciliation(spark, root):
+    t = _tables(spark, root)
+    return reconciliation.sales_reconciliation(t.pos_transactions, t.daily_sales)
+
+
 def forecast_accuracy(spark, root):
     t = _tables(spark, root)
     return accuracy.forecast_accuracy(t.demand_forecasts, t.recent_sales)

@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.ids import assign_ids, max_id
+from tillcast.functions.ids import assign_ids
 from tillcast.operators.features import refresh_features
 from tillcast.operators.history import history_rows
+from tillcast.operators.reconciliation import distinct_sales, replayed_days
 from tillcast.operators.reports import dataset_profile
 from tillcast.operators.rollup import ROLLUP_KEY, daily_rollup, late_row_rollup, upsert_rollup
+from tillcast.schemas import TRANSACTIONS
+from tillcast.sources.copies import read_copy, replace_copy
 from tillcast.sources.csv_files import csv_scan
-from tillcast.sources.sales_table import (MONTH, conform, months_of, read_sales, replace_months,
-                                          write_sales)
+from tillcast.sources.sales_table import conform, months_of, read_sales, replace_months, write_sales
 
 
 def upsert_into(spark: SparkSession, table_path: str, rollup: DataFrame) -> DataFrame:
@@ -24,21 +26,14 @@ def upsert_into(spark: SparkSession, table_path: str, rollup: DataFrame) -> Data
     recomputing it from the sale lines.
     """
     rollup = rollup.checkpoint()
-    current = read_sales(spark, table_path, keep_month=True)
-    months = months_of(rollup)
-    touched = current.join(months, MONTH, "left_semi").drop(MONTH)
-    untouched_ids = current.join(months, MONTH, "left_anti").select("id")
-    survivors = touched.join(rollup.select(*ROLLUP_KEY), ROLLUP_KEY, "left_anti")
-    base = max_id(untouched_ids.unionByName(survivors.select("id")))
-    new_content = conform(upsert_rollup(touched, rollup, base))
-    replace_months(spark, new_content, table_path)
+    touched = read_sales(spark, table_path, months_of(rollup))
+    replace_months(spark, conform(upsert_rollup(touched, rollup)), table_path)
     return rollup
 
 
 def refresh_table_features(spark: SparkSession, table_path: str) -> None:
     """Recompute calendar lags and the rolling mean for every row and rewrite the table once."""
-    current = read_sales(spark, table_path)
-    write_sales(spark, conform(refresh_features(conform(current))), table_path)
+    replace_months(spark, conform(refresh_features(conform(read_sales(spark, table_path)))), table_path)
 
 
 def nightly_sales_refresh(spark: SparkSession, transactions: DataFrame, table_path: str,
@@ -54,6 +49,18 @@ def late_row_backfill(spark: SparkSession, transactions: DataFrame, table_path:
     return upsert_into(spark, table_path, late_row_rollup(transactions, since_id))
 
 
+def replay_cleanup(spark: SparkSession, lines_path: str, sales_path: str) -> DataFrame:
+    """Remove replayed lines from the transactions table and correct the days they inflated.
+
+    Returns the corrected days. The sales table is corrected first: if the run fails between the two
+    steps, the replays are still there and the next run finds them again.
+    """
+    kept = distinct_sales(read_copy(spark, lines_path, TRANSACTIONS)).checkpoint()
+    days = upsert_into(spark, sales_path, replayed_days(kept))
+    replace_copy(kept.select("line.*"), lines_path)
+    return days
+
+
 def load_history_rows(spark: SparkSession, history: DataFrame, stores: DataFrame, table_path: str) -> DataFrame:
     """Replace the whole sales table with the normalised trading days of the history, new ids."""
     rows = history_rows(history, stores).checkpoint()

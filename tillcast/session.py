@@ -50,11 +50,26 @@ def has_parquet_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this run created itself (never a caller's path)."""
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file beside a table; None if there is none."""
     fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small file beside a table."""
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
 def python_parallelism(spark: SparkSession) -> int:

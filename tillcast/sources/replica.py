@@ -3,7 +3,7 @@
 The target is given as a format and options, so the same code writes a JDBC
 database (``format='jdbc'`` with ``url`` and ``dbtable``; ``truncate`` keeps the
 table definition and ``batchsize`` sets rows per round trip) or a file table
-(``path``), whose files have Spark's usual sizes.
+(``path``), whose files have Spark's usual sizes and whose content changes all at once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.sources.copies import current_copy, read_copy, replace_copy
+
 REPLICA_SALES_COLUMNS = ["sale_date", "store_id", "product_id", "total_quantity", "total_revenue",
                          "lag_1", "lag_7", "rolling_mean_7", "avg_price", "promo_flag", "day_of_week"]
 
@@ -25,17 +27,26 @@ def _batched(writer, fmt: str, batch_size: int):
 def ensure_table(spark: SparkSession, schema: StructType, fmt: str, options: dict) -> None:
     """Create the target table empty if it does not exist yet."""
     empty = spark.createDataFrame([], schema)
+    if fmt == "parquet":
+        if current_copy(spark, options["path"]) is None:
+            replace_copy(empty, options["path"])
+        return
     empty.write.format(fmt).options(**options).mode("ignore").save()
 
 
 def replace_table(df: DataFrame, fmt: str, options: dict, batch_size: int) -> None:
-    """Empty the target and load ``df`` in batches."""
+    """Empty the target and load ``df``: a file table in one switch, a database in batches."""
+    if fmt == "parquet":
+        replace_copy(df, options["path"])
+        return
     _batched(df.write.format(fmt).options(**options).mode("overwrite"), fmt, batch_size).save()
 
 
-def read_table(spark: SparkSession, fmt: str, options: dict, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, fmt: str, options: dict, schema: StructType) -> DataFrame:
+    if fmt == "parquet":
+        return read_copy(spark, options["path"], schema)
     reader = spark.read.format(fmt).options(**options)
-    if schema is not None and fmt != "jdbc":
+    if fmt != "jdbc":
         reader = reader.schema(schema)
     return reader.load()
 

@@ -1,80 +1,88 @@
 """The daily sales table: a Parquet folder partitioned by sale month.
 
-Monthly partitions let a rollup rewrite only the months it touches (dynamic
-partition overwrite) instead of the whole table, with a few hundred folders
-for years of history rather than one per day. Every change is staged under
-the shared root first and then moved into place, because Spark cannot
-overwrite a folder it is reading from.
+Monthly partitions let a rollup read and rewrite only the months it touches, with a few hundred
+folders for years of history rather than one per day. Such a change is one dynamic partition
+overwrite: Spark moves the new files into place after the job, so it may read the table it changes.
+
+The column list is kept beside the data in a small file. Rows written before a column was added
+read as null there, so adding a column rewrites no data.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillcast.schemas import SALES, SALES_EXTRA_COLUMNS
-from tillcast.session import fresh_path, has_parquet_files, path_exists, remove_own_path
+from tillcast.session import has_parquet_files, read_small_file, write_small_file
 
 MONTH = "sale_month"
+COLUMNS_FILE = "_columns.json"
 
 
 def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format("sale_date", "yyyy-MM"))
 
 
-def read_sales(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame:
-    """The table's rows; a table that is absent or holds no rows yet reads as empty with the declared columns."""
+def table_columns(spark: SparkSession, path: str) -> StructType:
+    """The table's columns; the declared ones while it is absent."""
+    stored = read_small_file(spark, f"{path}/{COLUMNS_FILE}")
+    if stored:
+        return StructType.fromJson(json.loads(stored))
     if not has_parquet_files(spark, path):
-        df = with_month(spark.createDataFrame([], SALES))
-        return df if keep_month else df.drop(MONTH)
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    df = df.withColumn(MONTH, F.col(MONTH).cast("string"))
-    return df if keep_month else df.drop(MONTH)
+        return SALES
+    return StructType([f for f in spark.read.parquet(path).schema if f.name != MONTH])
 
 
-def _stage(spark: SparkSession, df: DataFrame) -> tuple[str, DataFrame]:
-    """Write ``df`` to a fresh folder and return it read back (with its schema, even when empty)."""
-    staged = fresh_path(spark, "sales-stage")
-    monthly = with_month(df)
-    monthly.sortWithinPartitions(MONTH).write.partitionBy(MONTH).parquet(staged)
-    return staged, spark.read.schema(monthly.schema).parquet(staged)
+def _save_columns(spark: SparkSession, path: str, columns: StructType) -> None:
+    write_small_file(spark, f"{path}/{COLUMNS_FILE}", columns.json())
 
 
-def write_sales(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the whole table in one overwrite, from a staged copy.
+def read_sales(spark: SparkSession, path: str, months: list[str | None] | None = None) -> DataFrame:
+    """The table's rows, of all ``months`` or only those listed (null: rows without a date).
 
-    A table that does not exist yet cannot be an input of ``df``, so it is written
-    directly, without the staging pass.
+    A table that is absent or holds no rows yet reads as empty.
     """
-    if not path_exists(spark, path):
-        with_month(df).write.partitionBy(MONTH).parquet(path)
-        return
-    staged, rows = _stage(spark, df)
-    rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
-    remove_own_path(spark, staged)
+    columns = table_columns(spark, path)
+    if not has_parquet_files(spark, path):
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(StructType([*columns, *StructType().add(MONTH, StringType())])).parquet(path)
+    if months is not None:
+        listed = F.col(MONTH).isin([m for m in months if m is not None])
+        rows = rows.filter(listed | F.col(MONTH).isNull() if None in months else listed)
+    return rows.drop(MONTH)
+
+
+def write_sales(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace the whole table in one overwrite; ``df`` must not read from it."""
+    with_month(df).hint("rebalance", F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    _save_columns(spark, path, df.schema)
 
 
 def replace_months(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite only the months present in ``df``; every other month stays as it is."""
-    staged, rows = _stage(spark, df)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
-    remove_own_path(spark, staged)
+    """Overwrite the months present in ``df``, which may read from the table; other months stay as they are."""
+    (with_month(df).hint("rebalance", F.col(MONTH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
+    _save_columns(spark, path, df.schema)
 
 
-def months_of(df: DataFrame) -> DataFrame:
-    return df.select(F.date_format("sale_date", "yyyy-MM").alias(MONTH)).distinct()
+def months_of(df: DataFrame) -> list[str | None]:
+    """The distinct months of the rows' dates: one short text per calendar month reaches the driver."""
+    return [r[0] for r in df.select(F.date_format("sale_date", "yyyy-MM")).distinct().collect()]
 
 
 def add_columns(spark: SparkSession, path: str, columns=SALES_EXTRA_COLUMNS) -> list[str]:
     """Add each listed column that is absent, null in every row; repeatable.
 
-    Returns the names added. When nothing is missing the table is not touched.
+    Returns the names added. Only the column list changes; no data is read or rewritten.
     """
-    current = read_sales(spark, path)
-    missing = [f for f in columns if f.name not in current.columns]
+    current = table_columns(spark, path)
+    missing = [f for f in columns if f.name not in current.names]
     if missing:
-        widened = current.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
-        write_sales(spark, widened, path)
+        _save_columns(spark, path, StructType([*current, *missing]))
     return [f.name for f in missing]
 
 
@@ -85,6 +93,3 @@ def conform(df: DataFrame) -> DataFrame:
         cols.append((F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
