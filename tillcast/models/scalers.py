@@ -71,7 +71,3 @@ def apply_scalers(samples: DataFrame, means: list[float], scales: list[float],
         row, lambda v, i: ((v.cast("double") - F.element_at(m, i + 1)) / F.element_at(s, i + 1)).cast("float")))
     y_scaled = ((F.col("y").cast("double") - F.lit(target_mean)) / F.lit(target_scale)).cast("float")
     return samples.select("*", x_scaled.alias("x_scaled"), y_scaled.alias("y_scaled"))
-
-
-def unscale(col, target_mean: float, target_scale: float):
-    return col * F.lit(target_scale) + F.lit(target_mean)
