@@ -164,12 +164,8 @@ def labelled_sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
     return docs.join(staged(cuts, "language-cuts"), "lang").filter(below).select("lang", "text")
 
 
-def train(docs: DataFrame, vocabulary: str, texts_per_language: int = 2000, passes: int = 3) -> LanguageModel:
-    """Learn a model from columns ``doc_id``, ``text`` and ``lang`` of labelled documents.
-
-    The fit uses a bounded sample of labelled rows. Its word counts stay in Spark; each pass brings
-    the driver one number per piece and language.
-    """
+def labelled_words(docs: DataFrame, texts_per_language: int) -> DataFrame:
+    """How often each word occurs in each language, in a bounded sample of labelled documents."""
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
@@ -179,8 +175,17 @@ def train(docs: DataFrame, vocabulary: str, texts_per_language: int = 2000, pass
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()),
                                               pa.array(found.values(), pa.int64())], ["lang", "word", "n"])
 
-    counted = staged(labelled_sample(docs, texts_per_language).mapInArrow(count_words, "lang string, word string, n long")
-                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
+    return staged(labelled_sample(docs, texts_per_language).mapInArrow(count_words, "lang string, word string, n long")
+                  .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
+
+
+def train(docs: DataFrame, vocabulary: str, texts_per_language: int = 2000, passes: int = 3) -> LanguageModel:
+    """Learn a model from columns ``doc_id``, ``text`` and ``lang`` of labelled documents.
+
+    The fit uses a bounded sample of labelled rows. Its word counts stay in Spark; each pass brings
+    the driver one number per piece and language.
+    """
+    counted = labelled_words(docs, texts_per_language)
     languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
     pieces = Pieces(read_pieces(vocabulary))
     odds = np.full((pieces.size, max(len(languages), 1)), 1 / pieces.size)
@@ -206,21 +211,57 @@ def train(docs: DataFrame, vocabulary: str, texts_per_language: int = 2000, pass
     return LanguageModel(languages, pieces, odds)
 
 
+def surprise_limits(docs: DataFrame, model: LanguageModel, texts_per_language: int = 2000) -> dict[str, float]:
+    """The highest surprise per letter at which a text still counts as written in each language of the model.
+
+    It lies halfway between the mean surprise of texts labelled with the language and that of the nearest
+    foreign texts: those of another language under this one's model, or, so that a single language has a
+    limit too, its own texts under a model in which all pieces are equally likely.
+    """
+    even = np.full((model.pieces.size, 1), 1 / model.pieces.size)
+    judges = LanguageModel([*model.languages, ""], model.pieces, np.hstack([model.odds, even]))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows:
+                words, times = batch["word"].to_pylist(), batch["n"].to_numpy()
+                sums = times[:, None] * np.column_stack([-judges.word_scores(words), [len(w) for w in words]])
+                langs = np.array(batch["lang"].to_pylist(), object)
+                for lang in set(langs):
+                    total[lang] = total.get(lang, 0) + sums[langs == lang].sum(axis=0)
+        rows = [(lang, at, float(x)) for lang, sums in total.items() for at, x in enumerate(sums)]
+        yield pa.RecordBatch.from_pylist([dict(zip(("lang", "judge", "x"), r)) for r in rows],
+                                         pa.schema([("lang", pa.string()), ("judge", pa.int32()), ("x", pa.float64())]))
+
+    found = (labelled_words(docs, texts_per_language).mapInArrow(judge, "lang string, judge int, x double")
+             .groupBy("lang", "judge").agg(F.sum("x").alias("x")).collect())
+    sums = {(r.lang, r.judge): r.x for r in found}
+    letters = len(model.languages) + 1
+    mean = lambda lang, judge: sums[lang, judge] / sums[lang, letters]
+    known = [x for x in model.languages if (x, letters) in sums]
+    return {lang: (mean(lang, at) + min([mean(lang, letters - 1), *[mean(x, at) for x in known if x != lang]])) / 2
+            for at, lang in enumerate(model.languages) if lang in known}
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text"):
-    """A column with the predicted language of ``text`` and its posterior probability, as a struct.
+    """A column with the predicted language of ``text``, its posterior probability and its surprise, as a struct.
 
-    Every word of the text counts, and languages are equally likely beforehand. A text that is null
-    or has no letter, and any text under a model without languages, is UNDETERMINED with score 0.
+    Every word of the text counts, and languages are equally likely beforehand. The score compares the
+    model's languages only; ``surprise``, the negative log-likelihood per letter in the predicted one, tells
+    whether the text is in any of them (see surprise_limits). A text that is null or has no letter, and any
+    text under a model without languages, is UNDETERMINED with score 0 and no surprise.
     Equal scores go to the language first in the alphabet.
     """
-    result = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    result = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("surprise", T.DoubleType())])
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = broadcast.value
         scores = WordIndex(model.word_scores)
         for texts in batches:
-            names, odds = [], []
+            names, odds, surprise = [], [], []
             for at in range(0, len(texts), 200):
                 words = [words_of(t.as_py()) if model.languages else [] for t in texts[at:at + 200]]
                 flat = scores([w for ws in words for w in ws]) if any(words) else None
@@ -229,12 +270,15 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text"):
                     if not ws:
                         names.append(UNDETERMINED)
                         odds.append(0.0)
+                        surprise.append(None)
                         continue
                     total = flat[end:end + len(ws)].sum(axis=0)
                     end += len(ws)
                     best = int(total.argmax())
                     names.append(model.languages[best])
                     odds.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(odds, pa.float64())], result.names)
+                    surprise.append(float(-total[best] / sum(map(len, ws))))
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(odds, pa.float64()),
+                                              pa.array(surprise, pa.float64())], result.names)
 
     return F.arrow_udf(predict, result)(docs[text])
