@@ -99,11 +99,23 @@ def quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
         F.max("total").alias("total"))
 
 
+def common_sketch(sketches: DataFrame, most: int) -> DataFrame:
+    """Sum of the sketches of all languages and sources, each counted as at most ``most`` texts.
+
+    So a large group cannot set the standard by which it is judged. Counts are scaled to whole numbers,
+    which add up to the same in any order.
+    """
+    total = F.sum("n").over(W.partitionBy("lang", "source", "share"))
+    scaled = sketches.select("share", "bin", F.ceil(F.col("n") * F.lit(1000.0 * most) / F.greatest(total, F.lit(most))).alias("n"))
+    return scaled.groupBy("share", "bin").agg(F.sum("n").alias("n"))
+
+
 def limits(scored: DataFrame, width: float, min_rows: int) -> DataFrame:
     """Lowest and highest accepted value of each share, per language and source.
 
     A group of fewer than ``min_rows`` texts takes the limits of its whole language, whose sketch
-    is the sum of its sources' sketches.
+    is the sum of its sources' sketches. Where only high values are odd, no group may go beyond the limit
+    of all groups together: one in which a quarter of the texts repeat themselves would accept any repetition.
     """
     rows = F.explode(F.array(*[
         F.struct(F.lit(name).alias("share"), value.alias("value")) for name, value in _shares(F.col("q")).items()]))
@@ -114,9 +126,14 @@ def limits(scored: DataFrame, width: float, min_rows: int) -> DataFrame:
     few = F.col("a.total") < min_rows
     q1, q3 = (F.when(few, F.col(f"b.{q}")).otherwise(F.col(f"a.{q}")) for q in ("q1", "q3"))
     least = F.create_map(*[F.lit(x) for name, (spread, _) in SHARES.items() for x in (name, spread)])
-    spread = width * F.greatest(q3 - q1, least[F.col("a.share")])
-    joined = own.join(wide, F.col("a.lang").eqNullSafe(F.col("b.lang")) & (F.col("a.share") == F.col("b.share")))
-    ends = joined.select("a.lang", "a.source", "a.share", (q1 - spread).alias("low"), (q3 + spread).alias("high"))
+    spread = lambda q1, q3, share: width * F.greatest(q3 - q1, least[share])
+    one_sided = F.col("share").isin([name for name, (_, both) in SHARES.items() if not both])
+    common = quartiles(common_sketch(by_source, min_rows).filter(one_sided)).select(
+        "share", (F.col("q3") + spread(F.col("q1"), F.col("q3"), F.col("share"))).alias("most")).alias("c")
+    joined = own.join(wide, F.col("a.lang").eqNullSafe(F.col("b.lang")) & (F.col("a.share") == F.col("b.share"))).join(
+        common, F.col("a.share") == F.col("c.share"), "left")
+    around = spread(q1, q3, F.col("a.share"))
+    ends = joined.select("a.lang", "a.source", "a.share", (q1 - around).alias("low"), F.least(q3 + around, "c.most").alias("high"))
     return ends.groupBy("lang", "source").agg(
         *[F.max(F.when(F.col("share") == s, F.col(end))).alias(f"{s}_{end}") for s in SHARES for end in ("low", "high")])
 
@@ -127,7 +144,8 @@ def quality_rules(docs: DataFrame, carry: list[str] | None = None, width: float
     ``docs`` needs ``text``, ``lang`` and ``source``; ``carry`` names the columns that ``doc`` holds
     (all by default), whatever their names. A text fails the base rules with fewer than MIN_WORDS words or with over half of
     its words in repeated windows. Others are kept if each share lies within ``width`` spreads of
-    the quartiles of its language and source.
+    the quartiles of its language and source, and the shares of which only high values are odd also lie
+    within those of all groups together.
 
     Null languages and sources form groups of their own. Null and empty texts have no words and
     fail. Repeated rows are judged alike, each on its own; an empty table gives an empty result.
