@@ -25,6 +25,12 @@ def test_shortage_goes_to_siblings_before_ancestors(spark):
     assert got == {("web", "en", "a"): 100, ("web", "de", "b"): 200, ("book", "en", "c"): 300}
 
 
+def test_texts_of_weight_zero_hold_no_budget(spark):
+    sizes = {("web", "en", "a"): 10, ("web", "en", "b"): 100, ("web", "de", "c"): 100, ("book", "en", "d"): 100}
+    got = mixture(spark, sizes, weights={("web", "en", "b"): 0, ("web", "de"): 0}, total=800, max_epochs=1)
+    assert got == {("web", "en", "a"): 100, ("book", "en", "d"): 700}
+
+
 def test_epochs_repeat_whole_sources_in_a_seeded_order(spark):
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit(None).cast("string").alias("s"),
                                   F.lit(9).alias("epoch"))

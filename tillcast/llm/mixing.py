@@ -25,29 +25,37 @@ def _path(levels: int) -> Column:
     return F.concat_ws(_JOIN, *[f"level{i}" for i in range(levels)])
 
 
+def _weight(depth: int, weights: Mapping[tuple[str, ...], float]) -> Column:
+    """Weight of a row's node at ``depth`` among its siblings."""
+    known = [F.lit(x) for path, weight in weights.items() if len(path) == depth for x in (_JOIN.join(path), float(weight))]
+    return F.coalesce(F.create_map(*known)[_path(depth)], F.lit(1.0)) if known else F.lit(1.0)
+
+
 def divided(nodes: DataFrame, depth: int, weights: Mapping[tuple[str, ...], float]) -> DataFrame:
     """Give each node at ``depth`` its part of its parent's ``budget``; ``most`` is what it can use.
 
     Siblings get parts by weight. Taken in the order of what they can use per weight, those that are
     short come first; the largest rate found along the way is the one at which the others share.
     """
-    known = F.create_map(*[F.lit(x) for path, weight in weights.items() if len(path) == depth
-                           for x in (_JOIN.join(path), float(weight))]) if any(len(p) == depth for p in weights) else None
-    weight = F.lit(1.0) if known is None else F.coalesce(known[_path(depth)], F.lit(1.0))
     siblings = W.partitionBy(*[f"level{i}" for i in range(depth - 1)])
     order = siblings.orderBy(F.col("most") / F.col("weight"), f"level{depth - 1}")
     left = F.col("budget") - F.coalesce(F.sum("most").over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     rate = left / F.sum("weight").over(order.rowsBetween(0, W.unboundedFollowing))
-    return (nodes.withColumn("weight", weight).filter("weight > 0").withColumn("rate", rate)
+    return (nodes.withColumn("weight", _weight(depth, weights)).withColumn("rate", rate)
             .withColumn("budget", F.least("most", F.col("weight") * F.max("rate").over(siblings)))
             .drop("weight", "rate", "most"))
 
 
 def budgets(leaves: DataFrame, depth: int, weights: Mapping[tuple[str, ...], float], total: float | None,
             max_epochs: int) -> DataFrame:
-    """Token budget of every leaf, from its ``tokens``; ``total`` is all available tokens by default."""
+    """Token budget of every leaf, from its ``tokens``; ``total`` is all available tokens by default.
+
+    Leaves below a weight of 0 are left out first, so that no node gets a budget for texts it may not use.
+    """
     if total is None:
         total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    for level in range(1, depth + 1):
+        leaves = leaves.filter(_weight(level, weights) > 0)
     leaves, found = leaves.withColumn("most", F.col("tokens") * F.lit(float(max_epochs))), None
     for level in range(1, depth + 1):
         names = [f"level{i}" for i in range(level)]
