@@ -133,6 +133,24 @@ def test_licences_by_notice_and_by_nearest_directory(spark):
     assert licenses.licensed(table.limit(0)).count() == 0
 
 
+def test_standard_licences_and_headers_are_named():
+    import textwrap
+    texts = dict(licenses.standard_templates()[len(licenses.NOTICES):])
+    notices = licenses.Notices(licenses.standard_templates(), {t: 900 for t in "the of and to in is a or this".split()}, 1000, 0.7)
+    owner = "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n"  # made up
+    for licence, text in texts.items():
+        assert notices.scan(owner + textwrap.fill(text, 70))[1] == licence
+    header = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+    code = "\n".join(f"value{i} = read(file{i})" for i in range(300))
+    assert [notices.scan(f"/* {owner}{header.format(v)} */\n{code}")[1] for v in (2, 3)] == ["GPL-2.0", "GPL-3.0"]
+    assert notices.scan(f"{code}\n{textwrap.fill(texts['MIT'], 60)}\n{code}")[1] == "MIT"
+    assert notices.scan(owner)[1] == "proprietary" and notices.scan(code) == notices.scan("") == (0.0, None)
+
+
 def test_pipeline_keeps_columns_and_whole_texts(spark, data_root):
     import corpus_pipeline
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
