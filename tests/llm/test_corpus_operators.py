@@ -96,6 +96,10 @@ def test_damaged_records_say_why():
     assert [r.get("error") for r in warc.read_archive(frame + frame)] == [None, None]
     assert "frame" in list(warc.read_archive(frame + frame[:-9]))[1]["error"]
     assert list(warc.read_archive(b"")) == []
+    broken = frame[:20] + bytes(20) + frame[40:]
+    for gap in (b"", warc.EMPTY_FRAME):
+        errors = [r.get("error") for r in warc.read_archive(gap.join([frame, broken, frame, frame]))]
+        assert [e is None for e in errors] == [True, False, True, True]
 
 
 def test_chat_windows_round_trip_within_budget(spark):

@@ -91,15 +91,41 @@ def parse(data: bytes) -> dict:
     return fields | {"payload": payload}
 
 
+def read_frame(data: bytes, at: int, dictionary: zstandard.ZstdCompressionDict | None) -> tuple[bytes, int]:
+    """The content of the compressed frame at a position, and the position behind it."""
+    frame, parts, view = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj(), [], memoryview(data)
+    while not frame.eof and at < len(data):
+        parts.append(frame.decompress(view[at:at + (1 << 16)]))
+        at += 1 << 16
+    if not frame.eof:
+        raise zstandard.ZstdError("archive ends within a frame")
+    return b"".join(parts), min(at, len(data)) - len(frame.unused_data)
+
+
+def next_frame(data: bytes, at: int, dictionary: zstandard.ZstdCompressionDict | None) -> int:
+    """Where the next frame begins: behind an empty frame, or where a record can be read; else the archive's end."""
+    magic = struct.pack("<I", FRAME_MAGIC)
+    while (at := data.find(magic, at)) >= 0:
+        if data[max(at - len(EMPTY_FRAME), 0):at] == EMPTY_FRAME:
+            return at
+        try:
+            if read_frame(data, at, dictionary)[0].startswith(b"WARC/"):
+                return at
+        except zstandard.ZstdError:
+            pass
+        at += 1
+    return len(data)
+
+
 def read_archive(data: bytes) -> Iterator[dict]:
-    """The records of one archive, in order. A damaged frame ends the archive with an error record."""
-    at, dictionary, view = 0, None, memoryview(data)
+    """The records of one archive, in order. A damaged frame gives an error record; reading goes on behind it."""
+    at, dictionary = 0, None
     while at < len(data):
         if len(data) - at < 8:
             yield {"error": "archive ends within a frame"}
             return
         magic, size = struct.unpack_from("<II", data, at)
-        if magic in SKIPPABLE:
+        if magic in SKIPPABLE and at + 8 + size <= len(data):
             if at == 0 and magic == DICTIONARY_MAGIC and size:
                 content = data[8:8 + size]
                 if content[:4] == struct.pack("<I", FRAME_MAGIC):  # the dictionary may be compressed itself
@@ -107,19 +133,16 @@ def read_archive(data: bytes) -> Iterator[dict]:
                 dictionary = zstandard.ZstdCompressionDict(content)
             at += 8 + size
             continue
-        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
         try:
-            parts, start = [], at
-            while not frame.eof and at < len(data):
-                parts.append(frame.decompress(view[at:at + (1 << 16)]))
-                at += 1 << 16
-            if not frame.eof:
+            if magic in SKIPPABLE:
                 raise zstandard.ZstdError("archive ends within a frame")
-            at = min(at, len(data)) - len(frame.unused_data)
+            content, end = read_frame(data, at, dictionary)
         except zstandard.ZstdError as problem:
-            yield {"error": f"frame at byte {start}: {problem}"}
-            return
-        yield parse(b"".join(parts))
+            yield {"error": f"frame at byte {at}: {problem}"}
+            at = next_frame(data, at + 1, dictionary)
+            continue
+        yield parse(content)
+        at = end
 
 
 def train_dictionary(payloads: list[bytes], size: int = 65_536) -> bytes:
