@@ -67,3 +67,13 @@ def test_summary_of_empty_table_is_one_row(spark):
     empty = sales_frame(spark, []).limit(0)
     row = reports.sales_summary(empty).collect()
     assert len(row) == 1 and row[0]["total_records"] == 0 and row[0]["total_units"] == 0
+
+
+def test_reports_cover_every_date_of_the_table(spark, tmp_path):
+    from tillcast.plans import jobs
+    days = [dt.date(2011, 5, 1), dt.date(2031, 5, 1)]
+    for n, day in enumerate(days):
+        sales_frame(spark, [3], start=day, first_id=n + 1).write.mode("append").parquet(f"{tmp_path}/daily_sales.parquet")
+    assert sorted(r.sale_date for r in jobs.sales_trend(spark, str(tmp_path)).collect()) == days
+    assert [r.ds for r in jobs.series_slice(spark, str(tmp_path)).collect()] == days
+    assert jobs.csv_export(spark, str(tmp_path)).count() == 2

@@ -36,8 +36,6 @@ log = logging.getLogger(__name__)
 # Fixed run parameters, so that reruns over the same tables give the same rows.
 RUN_DATE = dt.date(2016, 2, 6)
 RUN_TIME = dt.datetime(2016, 2, 6, 2, 0, 0)
-REPORT_START = dt.date(2013, 1, 1)
-REPORT_END = dt.date(2016, 12, 31)
 ACTUAL_START = dt.date(2015, 5, 1)
 ACTUAL_END = dt.date(2015, 7, 31)
 SLICE_STORE = 1
@@ -48,6 +46,11 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _dated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales from the table's first date to its last."""
+    return _tables(spark, root).daily_sales.filter("sale_date is not null")
+
+
 # Sales table reports
 
 def sales_summary(spark, root):
@@ -64,7 +67,7 @@ def last_sale_date(spark, root):
 
 
 def sales_trend(spark, root):
-    return reports.sales_trend(_tables(spark, root).daily_sales, REPORT_START, REPORT_END)
+    return reports.sales_trend(_dated_sales(spark, root))
 
 
 def top_stores(spark, root):
@@ -72,8 +75,7 @@ def top_stores(spark, root):
 
 
 def series_slice(spark, root):
-    return reports.series_slice(_tables(spark, root).daily_sales, SLICE_STORE,
-                                start_date=REPORT_START, end_date=REPORT_END)
+    return reports.series_slice(_dated_sales(spark, root), SLICE_STORE)
 
 
 def report_labels(spark, root):
@@ -86,7 +88,7 @@ def table_scan_job(spark, root):
 
 def csv_export(spark, root):
     """Export the sales trend as header CSV and read it back typed."""
-    trend = reports.sales_trend(_tables(spark, root).daily_sales, REPORT_START, REPORT_END)
+    trend = reports.sales_trend(_dated_sales(spark, root))
     out = fresh_path(spark, "trend-csv")
     write_csv(trend, out)
     return read_csv(spark, out, trend.schema)
