@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, language, mixing, quality, sharding, simhash, topk, warc
+from tillcast.llm import bpe, divergence, exact, interactions, language, mixing, quality, sharding, simhash, topk, warc
 from tillcast.session import fresh_path
 
 #: Sources that are web crawls; all others are curated collections.
@@ -103,3 +103,19 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"), "error")
+
+
+def divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and each source's marked terms."""
+    return divergence.source_divergences(_table(spark, root, "documents"))
+
+
+def interaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters keep and remove at each step of each order, per source."""
+    docs = interactions.document_stream(spark, f"{root}/documents.parquet")
+    return interactions.filter_interactions(docs, _table(spark, root, "labels"))
+
+
+def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of all with its text."""
+    return exact.exact_duplicates(_table(spark, root, "documents"))
