@@ -128,9 +128,9 @@ def plain_interactions(rows, labels):
     return report
 
 
-@pytest.mark.parametrize("order", ["doc_id", "doc_id desc"])
-def test_interactions_equal_plain_filtering(spark, order):
-    """In several micro-batches, with smaller ids first and last."""
+@pytest.mark.parametrize("order, in_memory", [("doc_id", 4), ("doc_id desc", 0)])
+def test_interactions_equal_plain_filtering(spark, order, in_memory):
+    """In several micro-batches, with smaller ids first and last, and with either kind of state."""
     rows = corpus()
     labels = {i: (int(i % 3 == 0), int(i % 7 == 0)) for i in range(0, 300, 2)}
     path = fresh_path(spark, "documents")
@@ -138,7 +138,8 @@ def test_interactions_equal_plain_filtering(spark, order):
         docs = spark.createDataFrame(rows, COLUMNS).withColumn("part", F.expr(f"ntile(6) over (order by {order})"))
         docs.filter(F.col("part") == part + 1).drop("part").coalesce(1).write.mode("append").parquet(path)
     marks = spark.createDataFrame([(i, *x) for i, x in labels.items()], "doc_id long, quality int, toxic int")
-    found = interactions.filter_interactions(interactions.document_stream(spark, path), marks).collect()
+    found = interactions.filter_interactions(
+        interactions.document_stream(spark, path, in_memory_gigabytes=in_memory), marks).collect()
     assert {(r.part, r.filter_order, r.step): tuple(r[3:]) for r in found} == plain_interactions(rows, labels)
 
 

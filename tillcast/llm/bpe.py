@@ -3,7 +3,8 @@
 A word's merges are found with a segment tree over its adjacent pairs. Each leaf holds the rank of the
 pair that starts there, each inner node the least of its two children, so the root names the leftmost
 pair of lowest rank. A merge changes two leaves and removes one, and only their paths to the root are
-computed again. NumPy runs one tree per distinct word, for many words in step.
+computed again. NumPy runs one tree per distinct word, for many words in step; a very long word has a
+plain tree of its own.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.llm.words import text_runs
+
 #: How the vocabulary splits a text into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters outside these ranges may be letters in one Unicode version and unassigned in another.
 UNSETTLED = re.compile("[^\0-ԯḀ-⁯₠-₿←-⋿　-ヿ一-龥가-힣]")
 NONE = np.iinfo(np.int64).max
+#: Longer words, in bytes, are merged one by one.
+LONG = 1024
 
 
 def byte_letters() -> list[str]:
@@ -36,17 +41,17 @@ def byte_letters() -> list[str]:
 class BytePairs:
     """A vocabulary with its merges, read from the text of a tokenizers JSON file.
 
-    It remembers up to ``known_words`` encoded words, then starts afresh.
+    It remembers encoded words of about ``known_bytes``, then starts afresh.
     """
 
-    known_words = 300_000
+    known_bytes = 60_000_000
 
     def __init__(self, source: str):
         spec = json.loads(source)
         vocabulary, letters = spec["model"]["vocab"], byte_letters()
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("only byte-level vocabularies without normaliser and prefix space are supported")
-        self.source, self.library, self.known = source, None, {}
+        self.source, self.library, self.known, self.held, self.pairs = source, None, {}, 0, None
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.byte_ids = np.array([vocabulary[c] for c in letters], np.int32)
         self.size = max([*vocabulary.values(), *self.special.values()]) + 1
@@ -128,14 +133,55 @@ class BytePairs:
                 node //= 2
         return np.where(symbols == end, -1, symbols)[:, :width]
 
+    def merge_long(self, data: bytes) -> list[int]:
+        """The same merges for one word, in time that grows with its length times the tree's height."""
+        if self.pairs is None:
+            self.pairs = dict(zip(self.keys.tolist(), self.ranks.tolist()))
+        pairs, merged, size, end = self.pairs, self.merged.tolist(), self.size, len(data)
+        width = 1 << (end - 1).bit_length()
+        symbols = [*self.byte_ids[np.frombuffer(data, np.uint8)].tolist(), -size * size]  # no pair includes the end
+        after, before = list(range(1, end + 2)), list(range(-1, end))
+
+        def leaf(at: int) -> int:
+            rank = pairs.get(symbols[at] * size + symbols[after[at]])
+            return NONE if rank is None else rank * width + at
+
+        tree = [NONE] * width + list(map(leaf, range(end))) + [NONE] * (width - end)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != NONE:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            new = after[gone]
+            symbols[at], after[at], before[new] = merged[rank], new, at
+            for changed, value in ((gone, NONE), (at, leaf(at)), (before[at], None)):
+                if changed < 0:
+                    continue
+                node = width + changed
+                tree[node] = leaf(changed) if value is None else value
+                while node > 1:
+                    node >>= 1
+                    low = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == low:
+                        break
+                    tree[node] = low
+        ids, at = [], 0
+        while at < end:
+            ids.append(symbols[at])
+            at = after[at]
+        return ids
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Token ids of each distinct word, as the bytes of 32-bit integers."""
         found, classes = {}, {}
         for word in words:
             data = word.encode()
+            if len(data) > LONG:
+                found[word] = np.array(self.merge_long(data), "<i4").tobytes()
+                continue
             classes.setdefault(max(len(data) - 1, 1).bit_length(), []).append((word, data))
         for power, group in classes.items():
-            step = max((1 << 20) >> power, 1)
+            step = (1 << 18) >> power
             for start in range(0, len(group), step):
                 part = group[start:start + step]
                 lengths = np.array([len(data) for _, data in part])
@@ -150,8 +196,8 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as the bytes of 32-bit integers."""
-        if len(self.known) > self.known_words:
-            self.known = {}
+        if self.held > self.known_bytes:
+            self.known, self.held = {}, 0
         known, split = self.known, []
         for text in texts:
             parts = self.specials.split(text) if self.specials else [text]
@@ -160,6 +206,7 @@ class BytePairs:
         new = {w for words in split for w in words}.difference(known)
         known.update((w, np.array(w, "<i4").tobytes()) for w in new if isinstance(w, tuple))
         known.update(self.encode_words([w for w in new if isinstance(w, str)]))
+        self.held += sum(200 + 4 * len(w) for w in new)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
@@ -179,8 +226,8 @@ def encoded(spark: SparkSession, text: Column, vocabulary: BytePairs) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             ids = []
-            for at in range(0, len(texts), 200):
-                ids += shared.value.encode([t.as_py() or "" for t in texts[at:at + 200]])
+            for run in text_runs(texts):
+                ids += shared.value.encode(run)
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 

@@ -26,26 +26,38 @@ _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128
 UNIT = 1_000_000_000
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of every term and the number of documents with it, per ``lang`` and ``source``."""
+def term_counts(docs: DataFrame, held_terms: int = 400_000) -> DataFrame:
+    """Occurrences ``n`` of every term and the number of documents with it, per ``lang`` and ``source``.
+
+    A task adds up its documents, and passes on what it has whenever it holds over ``held_terms`` counts.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[tuple, Counter] = defaultdict(Counter)
-            within: dict[tuple, Counter] = defaultdict(Counter)
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-                terms = Counter(text.as_py().translate(_TERM_BYTES).split())
-                found[lang, source].update(terms)
-                within[lang, source].update(terms.keys())
+        found: dict[tuple, Counter] = defaultdict(Counter)
+        within: dict[tuple, Counter] = defaultdict(Counter)
+
+        def passed_on():
             for (lang, source), terms in found.items():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
                      pa.array(terms.keys(), pa.binary()), pa.array(terms.values(), pa.int64()),
-                     pa.array([within[lang, source][t] for t in terms], pa.int64())],
+                     pa.array(map(within[lang, source].__getitem__, terms), pa.int64())],
                     ["lang", "source", "term", "n", "documents"])
+            found.clear()
+            within.clear()
+
+        for batch in batches:
+            for at, (lang, source, text) in enumerate(zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"])):
+                terms = text.as_py().translate(_TERM_BYTES).split()
+                found[lang, source].update(terms)
+                within[lang, source].update(set(terms))
+                if at % 100 == 99 and sum(map(len, found.values())) > held_terms:
+                    yield from passed_on()
+        yield from passed_on()
 
     return (docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
         count, "lang string, source string, term binary, n long, documents long")
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
+        .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+        .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
 
 
 def share(count, total, terms):

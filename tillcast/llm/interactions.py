@@ -103,17 +103,21 @@ def order_steps(spark: SparkSession) -> DataFrame:
                                        "redundant long, unique_fails long, shapley long")
 
 
-def document_stream(spark: SparkSession, path: str, batches: int = 4, megabytes: int = 256) -> DataFrame:
+def document_stream(spark: SparkSession, path: str, batches: int = 4, megabytes: int = 256,
+                    in_memory_gigabytes: int = 4) -> DataFrame:
     """A folder or file of documents as a stream of about ``batches`` micro-batches of whole files.
 
-    The stream has a session of its own, whose state lies in RocksDB and so may outgrow the memory, with
-    one state partition for every ``megabytes`` of files.
+    The stream has a session of its own, with one state partition for every ``megabytes`` of files. The state
+    takes a few hundredths of the files' size. Over ``in_memory_gigabytes`` of files it lies in RocksDB, where it
+    may outgrow the memory, but where each partition takes some megabytes of disk however little it holds.
     """
     files = spark.read.format("binaryFile").load(path).agg(F.count("*").alias("n"), F.sum("length").alias("bytes")).first()
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass",
-                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    session.conf.set("spark.sql.shuffle.partitions", max(8, (files.bytes or 0) // (megabytes << 20)))
+    size = files.bytes or 0
+    session.conf.set("spark.sql.shuffle.partitions", max(8, size // (megabytes << 20)))
+    if size > in_memory_gigabytes << 30:
+        session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     pattern = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only by a pattern that matches it
     return (session.readStream.schema(spark.read.parquet(path).schema)
             .option("maxFilesPerTrigger", max(1, -(-files.n // batches))).parquet(pattern))

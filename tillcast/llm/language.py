@@ -21,11 +21,14 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from tillcast.llm.tables import staged
-from tillcast.llm.words import WordIndex
+from tillcast.llm.words import WordIndex, text_runs
 
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Letters of a run that is scored as one word; a longer word is scored as several runs, none left out.
-RUN = 32
+#: Letters after which likelihoods are scaled, lest they vanish. The fit cuts longer words here; scores sum
+#: all segmentations of whole words.
+RUN = 24
+#: Letters scored at once, which bounds the memory for their pieces.
+SCORED = 100_000
 START = "▁"
 UNDETERMINED = "und"
 
@@ -35,9 +38,7 @@ def words_of(text: str | None) -> list[str]:
     words = [START + w for w in LETTERS.findall((text or "").lower())]
     if not any(c.isalpha() for w in words for c in w):  # other numerals than digits are not letters
         return []
-    if max(map(len, words), default=0) <= RUN:
-        return words
-    return [w[i:i + RUN] for w in words for i in range(0, len(w), RUN)]
+    return words
 
 
 def read_pieces(path: str) -> list[str]:
@@ -58,7 +59,7 @@ class Pieces:
     def __init__(self, pieces: list[str]):
         letters = sorted({c for p in pieces for c in p})
         self.letters = np.array([ord(c) for c in letters], np.uint32)
-        self.size = len(pieces) + 1
+        self.size, self.longest = len(pieces) + 1, max(map(len, pieces), default=1)
         code, nodes, ends = {c: i + 1 for i, c in enumerate(letters)}, {}, {}
         self.width = len(letters) + 1
         for number, piece in enumerate(pieces, 1):
@@ -109,18 +110,30 @@ class Pieces:
 
 
 def forward(pieces: Pieces, odds: np.ndarray, words: list[str]):
-    """Likelihood of every prefix of every word, one column per language, with the matches used."""
+    """Likelihood of every prefix of every word, one column per language, with the matches used.
+
+    Also returns the logarithms by which the words' likelihoods were scaled, zero up to RUN letters.
+    """
     found = first, lengths, start, end, piece, bounds = pieces.match(words)
-    alpha = np.zeros((int((lengths + 1).sum()), odds.shape[1]))
+    alpha, scaled = np.zeros((int((lengths + 1).sum()), odds.shape[1])), np.zeros((len(words), odds.shape[1]))
     alpha[first] = 1
-    for a, b in zip(bounds, bounds[1:]):  # matches that start at one offset end at distinct positions
+    longer = np.arange(len(words))
+    for offset, (a, b) in enumerate(zip(bounds, bounds[1:])):  # matches that start at one offset end at distinct positions
+        if offset and offset % RUN == 0:
+            longer = longer[lengths[longer] > offset]
+            at = first[longer] + offset
+            scale = alpha[at]
+            scaled[longer] += np.log(scale)
+            for ahead in range(pieces.longest):
+                inside = offset + ahead <= lengths[longer]
+                alpha[at[inside] + ahead] /= scale[inside]
         alpha[end[a:b]] += alpha[start[a:b]] * odds[piece[a:b]]
-    return alpha, found
+    return alpha, found, scaled
 
 
 def expected_counts(pieces: Pieces, odds: np.ndarray, words: list[str], counts: np.ndarray) -> np.ndarray:
-    """How often each piece is expected in the words' segmentations; ``counts`` is per word and language."""
-    alpha, (first, lengths, start, end, piece, _) = forward(pieces, odds, words)
+    """How often each piece is expected in the segmentations of words up to RUN letters; ``counts`` is per word and language."""
+    alpha, (first, lengths, start, end, piece, _), _ = forward(pieces, odds, words)
     beta = np.zeros_like(alpha)
     beta[first + lengths] = 1
     back = (np.repeat(first, lengths + 1) + np.repeat(lengths, lengths + 1) - np.arange(len(alpha)))[end]
@@ -144,8 +157,13 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language."""
-        alpha, (first, lengths, *_) = forward(self.pieces, self.odds, words)
-        return np.log(alpha[first + lengths])
+        part = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // SCORED
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(words)]
+        scores = []
+        for a, b in zip(cuts, cuts[1:]):
+            alpha, (first, lengths, *_), scaled = forward(self.pieces, self.odds, words[a:b])
+            scores.append(np.log(alpha[first + lengths]) + scaled)
+        return np.concatenate(scores)
 
 
 def labelled_sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
@@ -170,7 +188,7 @@ def labelled_words(docs: DataFrame, texts_per_language: int) -> DataFrame:
         for batch in batches:
             found: Counter = Counter()
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                found.update((lang, w) for w in words_of(text.as_py()))
+                found.update((lang, w[i:i + RUN]) for w in words_of(text.as_py()) for i in range(0, len(w), RUN))
             langs, words = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()),
                                               pa.array(found.values(), pa.int64())], ["lang", "word", "n"])
@@ -262,8 +280,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text"):
         scores = WordIndex(model.word_scores)
         for texts in batches:
             names, odds, surprise = [], [], []
-            for at in range(0, len(texts), 200):
-                words = [words_of(t.as_py()) if model.languages else [] for t in texts[at:at + 200]]
+            for run in text_runs(texts):
+                words = [words_of(t) if model.languages else [] for t in run]
                 flat = scores([w for ws in words for w in ws]) if any(words) else None
                 end = 0
                 for ws in words:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.llm.graph import components
-from tillcast.llm.tables import staged
+from tillcast.llm.tables import staged, with_group
 
 BYTES = 8
 _ONES = np.array([[byte >> 7 - bit & 1 for bit in range(8)] for byte in range(256)])
@@ -144,21 +144,21 @@ def near_links(prints: DataFrame, max_bits: int, block: int = 2000) -> DataFrame
     return dealt.withColumn("pair", F.col("pair").cast("long")).mapInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, carry: list[str] = ()) -> DataFrame:
     """Fingerprint and component of every document, from columns ``doc_id`` and ``text``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits; a component holds
-    all documents that links connect, and is named by its smallest ``doc_id``. Returns ``doc_id``,
-    ``fingerprint`` (a long) and ``component_id``.
+    all documents that links connect, and is named by its smallest ``doc_id``. Returns ``doc_id``, the columns
+    in ``carry``, ``fingerprint`` (a long) and ``component_id``.
 
     Null, empty and blank texts have fingerprint 0 and are linked by it like others. Equal
     fingerprints are indexed once, however many documents share them. A repeated row comes back as
     often as it came; a document with a null id keeps its group's component.
     """
-    marked = staged(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")), "fingerprints")
-    prints = staged(marked.groupBy("print").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    groups = components(near_links(prints.dropna(), max_bits))
-    named = prints.join(groups, F.col("id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "id").alias("component_id"))
-    return (marked.join(staged(named, "fingerprint-components"), "print")
-            .select("doc_id", F.col("print").alias("fingerprint"), "component_id"))
+    marked = staged(docs.select("doc_id", *carry, fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    prints = staged(marked.groupBy(F.col("fingerprint").alias("print")).agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("group_size")), "distinct-fingerprints")
+    groups = components(near_links(prints.select("id", "print").dropna(), max_bits))
+    named = staged(prints.join(groups, F.col("id") == F.col("node"), "left").select(
+        F.col("print").alias("fingerprint"), "group_size", F.coalesce("component", "id").alias("component_id")), "fingerprint-components")
+    return with_group(marked, named, ["fingerprint"]).drop("group_size")

@@ -169,7 +169,7 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit: int = 10
                    .agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n"), "equal-payloads")
     rows = rows.withColumn("digest", digest).join(twice, "digest", "left").withColumn(
         "refers_to", F.when((size >= min_revisit) & (F.col("keeper") > F.coalesce("page_id", F.lit(-2 ** 63))), F.col("keeper")))
-    sample = [bytes(r.payload[:100_000]) for r in rows.select("payload").limit(dictionary_pages).toLocalIterator()]
+    sample = [bytes(r.start) for r in rows.select(F.substring("payload", 1, 100_000).alias("start")).limit(dictionary_pages).collect()]
     dictionary = train_dictionary(sample)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
