@@ -87,12 +87,69 @@ def test_recursion_feeds_predictions_back(spark):
 
 
 def test_frozen_slots():
-    x = np.arange(14 * 8, dtype=np.float64).reshape(1, 14, 8)
-    seq = x.copy()
-    last = seq[0, -1].copy()
-    new = roll_forward(seq, lambda s: s[:, -1, 0] * 0 + 99.0, 1)
-    assert new[0, 0] == 99.0 and np.array_equal(seq, x)
-    assert last[2:].tolist() == x[0, -1, 2:].tolist()
+    x, seen = np.random.default_rng(2).normal(size=(3, 14, 8)), []
+
+    def predict(sequence):
+        seen.append(sequence.copy())
+        return sequence[:, -1, 0] + 10.0
+
+    roll_forward(x.copy(), predict, 3)
+    assert np.array_equal(seen[0], x)
+    for before, after in zip(seen, seen[1:]):
+        assert np.array_equal(after[:, :-1], before[:, 1:])  # the oldest row is dropped
+        assert np.array_equal(after[:, -1, 0], before[:, -1, 0] + 10.0)
+        assert np.array_equal(after[:, -1, 1], before[:, -1, 0])
+        assert np.array_equal(after[:, -1, 2:], x[:, -1, 2:])
+
+
+def small_model():
+    """Untrained weights and made-up scalers."""
+    from tillcast.models.sequence_model import SequenceModel
+    return SequenceModel(lstm.init_params(5, 8, 4).astype(np.float32), [float(i) for i in range(8)], [2.0] * 8, 20.0, 5.0, 8, 4)
+
+
+def test_scaled_values_and_the_way_back(spark):
+    x = np.random.default_rng(3).normal(5, 3, (2, 14, 8))
+    table = spark.createDataFrame([(i, s.tolist(), 7.0 + i) for i, s in enumerate(x)], "target_id long, x array<array<float>>, y float")
+    means, scales = [float(i) for i in range(8)], [i + 0.5 for i in range(8)]
+    for i, row in enumerate(apply_scalers(table, means, scales, 4.0, 2.0).orderBy("target_id").collect()):
+        assert np.allclose(np.reshape([v for r in row.x_scaled for v in np.atleast_1d(r)], (14, 8)), (x[i] - means) / scales, atol=1e-5)
+        assert abs(row.y_scaled - (3.0 + i) / 2.0) < 1e-6
+    model = small_model()
+    scaled = ((x - model.feature_means) / model.feature_scales).astype(np.float32)
+    plain, _ = lstm.forward(model.weights, scaled, None, lstm.DROPOUT, 8, 4)
+    assert np.allclose(model.predict_raw(x), plain * 5.0 + 20.0, atol=1e-4)
+
+
+def test_next_day_and_batch_answers(spark):
+    from tillcast.plans.forecasting import predict_batch, predict_next_day
+    sales = sales_frame(spark, list(range(40)), store_id=1)
+    for store, rows in ((2, 10), (3, 18)):
+        sales = sales.unionByName(sales_frame(spark, list(range(rows)), store_id=store, first_id=1000 * store))
+    items = [(1, 10, 0, 1, 1), (2, 10, 1, 1, 1), (3, 10, 2, 1, 2), (4, 10, 3, 1, 3), (5, 10, 4, 1, 9), (6, 11, 0, 1, 1), (7, 11, 1, 0, 1),
+             (8, 12, 0, 1, None)]
+    requests = spark.createDataFrame(items, "request_id long, batch_id long, item_no int, product_id long, store_id long")
+    model = small_model()
+    latest = np.array([np.stack(r["x"]) for r in latest_sequence(sales).filter("store_id = 1").collect()], np.float64)
+    want = round(float(model.predict_raw(latest)[0]), 2)
+    found = {r.store_id: (r.status, r.predicted_demand) for r in predict_next_day(sales, model).collect()}
+    assert abs(float(found[1][1]) - want) < 0.011 and found[2] == ("too_short", None) and found[3] == ("too_few_clean", None)
+    answers = predict_batch(requests, sales, model).orderBy("request_id").collect()
+    assert [(r.request_id, r.status) for r in answers] == [
+        (1, "ok"), (2, "ok"), (3, "error"), (4, "error"), (5, "error"), (6, "invalid"), (7, "invalid"), (8, "invalid")]
+    assert [r.detail for r in answers[2:5]] == ["under 14 rows", "under 14 clean rows", "no data"]
+    assert [r.predicted_demand for r in answers] == [found[1][1]] * 2 + [None] * 6
+
+
+def test_new_sales_are_scored_with_the_model_in_use(spark):
+    from tillcast.plans import jobs
+    root = fresh_path(spark, "retail")
+    save_model(spark, small_model(), jobs.model_path(spark, root))
+    for quantities in ([3] * 30, [3] * 30 + [90]):
+        sales_frame(spark, quantities).write.mode("overwrite").parquet(f"{root}/daily_sales.parquet")
+        assert jobs.trained_model(spark, root).history == small_model().history
+        assert jobs.predict_next_day(spark, root).first().status == "ok"
+        assert np.array_equal(jobs.trained_model(spark, root).weights, small_model().weights)
 
 
 def planted_samples(spark, n_series=3, length=80):

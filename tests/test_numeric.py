@@ -26,6 +26,14 @@ def test_quantile_is_exact(spark):
     assert exact_quantile(table.limit(0), "v", 0.95) is None
 
 
+def test_quantile_of_many_ties_needs_few_values(spark):
+    import numpy as np
+    values = np.concatenate([np.full(3000, 0.5), np.random.default_rng(8).normal(size=3000)])
+    table = spark.createDataFrame([(float(v),) for v in values], "v double")
+    for q in (0.0, 0.3, 0.5, 0.95, 1.0):
+        assert np.isclose(exact_quantile(table, "v", q, most=20), np.quantile(values, q))
+
+
 def test_every_row_can_enter_a_tree(spark):
     rows = spark.range(3000)
     drawn = tree_samples(rows, 3000, 100, 256, 42)

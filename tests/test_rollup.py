@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.rollup import daily_rollup
@@ -139,3 +140,45 @@ def test_late_rows_reroll_whole_days(spark):
     assert {r["sale_date"]: r["total_quantity"] for r in late_row_rollup(lines(spark), 1).collect()} == \
         {dt.date(2024, 1, 1): 5, dt.date(2024, 1, 2): 1}
     assert late_row_rollup(lines(spark), 3).count() == 0
+
+
+def three_series(spark, days=300):
+    """Made-up sales from 2024-01-01 to the autumn: one dense series, one with gaps, one of a few rows."""
+    dense = sales_frame(spark, [i % 9 for i in range(days)], store_id=1)
+    gaps = list(range(0, 60, 3)) + [150, 151, 158, *range(200, days, 11)]
+    sparse = sales_frame(spark, [i % 5 for i in gaps], gaps=gaps, store_id=2, first_id=2000)
+    short = sales_frame(spark, [4, 5, 6], gaps=[10, 250, 257], store_id=3, first_id=4000)
+    return dense.unionByName(sparse).unionByName(short)
+
+
+def test_refresh_writes_only_months_that_a_change_reaches(spark):
+    path, whole = fresh_path(spark, "test-sales"), fresh_path(spark, "test-sales")
+    sales_table.write_sales(spark, three_series(spark), path)
+    sales_refresh.refresh_table_features(spark, path)  # a new table: all months
+    for stores, day in (((1,), dt.date(2024, 3, 30)), ((2, 3), dt.date(2024, 2, 27)), ((1, 2, 3, 4), dt.date(2024, 10, 26))):
+        before = set(sales_table.read_sales(spark, path).inputFiles())
+        sold = [(i, 1, s, 100 + s, decimal.Decimal("1.00"), dt.datetime.combine(day, dt.time(9))) for i, s in enumerate(stores)]
+        result = sales_refresh.nightly_sales_refresh(spark, spark.createDataFrame(sold, TRANSACTIONS), path, day)
+        kept = {re.search(r"sale_month=([^/]+)", f)[1] for f in before & set(result.inputFiles())}
+        assert kept == {f"2024-{m:02d}" for m in range(1, 11)} - {
+            3: {"2024-03", "2024-04"}, 2: {"2024-02", "2024-03", "2024-05", "2024-06", "2024-07", "2024-08", "2024-09"},
+            10: {"2024-10"}}[day.month]
+        sales_table.write_sales(spark, result, whole)
+        sales_refresh.refresh_table_features(spark, whole)
+        full = sales_table.read_sales(spark, whole)
+        assert result.count() == full.count() and result.exceptAll(full).count() == 0
+    again = set(result.inputFiles())
+    sales_refresh.refresh_table_features(spark, path)  # nothing changed since
+    assert set(sales_table.read_sales(spark, path).inputFiles()) == again
+
+
+def test_a_failed_load_leaves_the_old_table(spark):
+    path = fresh_path(spark, "test-sales")
+    sales_table.write_sales(spark, sales_frame(spark, [1, 2, 3]), path)
+    broken = sales_frame(spark, [7] * 40).withColumn("store_id", F.when(F.col("id") < 40, F.col("store_id")).otherwise(
+        F.raise_error(F.lit("made to fail midway")).cast("long")))
+    with pytest.raises(Exception, match="made to fail midway"):
+        sales_table.write_sales(spark, broken, path)
+    assert [r.total_quantity for r in sales_table.read_sales(spark, path).orderBy("id").collect()] == [1, 2, 3]
+    sales_table.write_sales(spark, sales_table.read_sales(spark, path).filter("total_quantity > 1"), path)
+    assert sales_table.read_sales(spark, path).count() == 2

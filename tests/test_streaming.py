@@ -101,7 +101,17 @@ def test_only_one_strict_json_object_is_valid(spark):
     good = '{"product_id": 9, "store_id": 3, "quantity": 6, "price": 1e1, "timestamp": "2016-01-23T07:00:00"}'
     # deliberately broken variants of a valid message
     broken = [good + " tail", good + good, good + ", " + good, good.replace('"', "'"), good.replace("6,", '" 6 ",', 1),
-              good.replace("1e1", '"1e1"')]
+              good.replace("1e1", '"1e1"'), good + "]", good + "]x", good + "],[", good + '],{"end of message": "x"}',
+              f"[{good}]", f"{good}, {{}}"]
     got = decode.classify(messages(spark, [m.encode() for m in [good, *broken]])).orderBy("offset").collect()
-    assert [r.reason for r in got] == [None, "not_json", "not_json", "not_json", "not_json", "bad_value", "bad_value"]
+    assert [r.reason for r in got] == [None, *["not_json"] * 4, "bad_value", "bad_value", *["not_json"] * 6]
     assert got[0]["_price"] == decimal.Decimal("10.00")
+
+
+def test_stream_rejects_text_after_the_object(spark):
+    good = b'{"product_id": 9, "store_id": 3, "quantity": 6, "price": 1.5, "timestamp": "2016-01-23T07:00:00"}'
+    topic, table, rejects = (fresh_path(spark, n) for n in ("topic", "tx", "rej"))
+    messages(spark, [good, good + b"]", good + b"]x", good + b"],["]).write.parquet(topic)  # deliberately broken
+    sink.stream_append(source.stream_source(spark, "parquet", path=topic), table, rejects, fresh_path(spark, "ckpt"))
+    assert [r.offset for r in sink.read_appended(spark, table).collect()] == [0]
+    assert {(r.offset, r.reason) for r in spark.read.parquet(rejects).collect()} == {(i, "not_json") for i in (1, 2, 3)}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tillcast.models.sequence_model import SequenceModel
+from tillcast.sources.copies import read_copy, replace_copy
 
 ARTEFACT_SCHEMA = StructType([
     StructField("artefact", StringType()), StructField("shape", ArrayType(IntegerType())),
@@ -29,11 +30,15 @@ def artefact_rows(model: SequenceModel) -> list[tuple]:
 
 
 def save_model(spark: SparkSession, model: SequenceModel, path: str) -> None:
-    spark.createDataFrame(artefact_rows(model), ARTEFACT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    """Make ``model`` the one kept at ``path``; jobs that load it meanwhile get the earlier one whole."""
+    replace_copy(spark.createDataFrame(artefact_rows(model), ARTEFACT_SCHEMA).coalesce(1), path)
 
 
 def load_model(spark: SparkSession, path: str) -> SequenceModel:
-    rows = {r["artefact"]: r for r in spark.read.schema(ARTEFACT_SCHEMA).parquet(path).collect()}
+    """The model kept at ``path``."""
+    rows = {r["artefact"]: r for r in read_copy(spark, path, ARTEFACT_SCHEMA).collect()}
+    if not rows:
+        raise FileNotFoundError(f"no model is kept at {path}")
     w = rows["weights"]
     input_size, hidden = w["shape"]
     fs = rows["feature_scaler"]["values"]

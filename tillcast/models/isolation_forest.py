@@ -132,24 +132,35 @@ def fit_forest(rows: DataFrame, features: list[str] = FEATURES, n_trees: int = N
     return {"trees": forest, "m": m}
 
 
-def exact_quantile(values: DataFrame, column: str, q: float) -> float | None:
+def exact_quantile(values: DataFrame, column: str, q: float, most: int = 10_000) -> float | None:
     """The linearly interpolated quantile of a column; null for an empty table.
 
-    An approximate quantile on either side brackets the exact one. Values below the bracket are only
-    counted, and only those inside it are sorted.
+    Rows are counted per distinct value, so ties cost nothing. Counts below a few cut points then tell which
+    range holds the quantile's place, again and again until at most ``most`` distinct values are left. Only
+    these reach the driver.
     """
-    n, low, high = values.agg(F.count(column), *[F.percentile_approx(column, min(max(q + d, 0.0), 1.0), 10_000)
-                                                 for d in (-0.001, 0.001)]).first()
-    if not n:
+    counted = values.select(F.col(column).alias("x")).dropna().groupBy("x").agg(F.count("*").alias("n")).checkpoint()
+    distinct, total = counted.agg(F.count("*"), F.sum("n")).first()
+    if not distinct:
         return None
-    at = q * (n - 1)
-    place = math.floor(at)
-    below, inside = values.agg(F.count_if(F.col(column) < low), F.count_if(F.col(column).between(low, high))).first()
-    if place < below or place + 1 >= below + inside:
-        low, below = None, 0  # the bracket missed, as it may in a small table or at either end
-    rows = values.select(column) if low is None else values.filter(F.col(column).between(low, high)).select(column)
-    found = [r[0] for r in rows.orderBy(column).offset(place - below).limit(2).collect()]
-    return found[0] + (at - place) * (found[-1] - found[0])
+    at = q * (total - 1)
+    place, below, inside = math.floor(at), 0, counted
+    while distinct > most:
+        cuts = inside.agg(F.percentile_approx("x", [i / 64 for i in range(1, 64)], 10_000)).first()[0]
+        cuts = sorted({*cuts, inside.agg(F.max("x")).first()[0]})
+        up_to = inside.agg(*[F.sum(F.when(F.col("x") <= c, F.col("n"))) for c in cuts]).first()
+        range_at = next(i for i, n in enumerate(up_to) if below + n > place)
+        inside = inside.filter(F.col("x") <= cuts[range_at])
+        if range_at:
+            inside, below = inside.filter(F.col("x") > cuts[range_at - 1]), below + up_to[range_at - 1]
+        distinct = inside.count()
+    for value, n in inside.orderBy("x").collect():
+        below += n
+        if below > place:
+            break
+    if at == place or below > place + 1:
+        return value
+    return value + (at - place) * (counted.filter(F.col("x") > value).agg(F.min("x")).first()[0] - value)
 
 
 def scorer(spark: SparkSession, forest: dict, features: list[str] = FEATURES) -> Column:

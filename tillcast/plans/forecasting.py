@@ -71,6 +71,11 @@ def serve_forecasts(requests: DataFrame, sales: DataFrame, model: SequenceModel)
         "request_id", "product_id", "store_id", "status", "d.*")
 
 
-def forecast_90_days(sales: DataFrame, model: SequenceModel):
-    daily = forecast_days(sales, model, 90)
-    return daily, forecast_weekly(daily), forecast_monthly(daily)
+def forecast_90_days(sales: DataFrame, model: SequenceModel, path: str) -> DataFrame:
+    """Write the daily 90-day forecast below ``path``, then its weekly and monthly summaries from what was written."""
+    forecast = forecast_days(sales, model, 90)
+    forecast.write.parquet(f"{path}/daily")
+    daily = sales.sparkSession.read.schema(forecast.schema).parquet(f"{path}/daily")
+    forecast_weekly(daily).write.parquet(f"{path}/weekly")
+    forecast_monthly(daily).write.parquet(f"{path}/monthly")
+    return daily

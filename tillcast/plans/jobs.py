@@ -9,6 +9,7 @@ shared ``spark.checkpoint.dir`` in a folder of their own.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
 from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, report_export as exports, stream_rollup, training_run
 from tillcast.plans.catalog import Tables
-from tillcast.session import fresh_path, path_exists, shared_root
+from tillcast.session import fresh_path, shared_root
+from tillcast.sources.copies import current_copy
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.tables import table_scan
 from tillcast.streaming import decode, publish, sink, source
@@ -276,18 +278,19 @@ def publish_transactions(spark, root):
 
 # Sequence model
 
-def model_path(spark: SparkSession, sales: DataFrame) -> str:
-    """Where the model of exactly these sales rows is kept; a changed table has another path."""
-    content = sales.agg(F.count("*"), F.bit_xor(F.xxhash64(*sales.columns)), F.sum(F.hash(*sales.columns))).first()
-    return f"{shared_root(spark)}/tillcast/models/" + "-".join(f"{x or 0:x}" for x in content)
+def model_path(spark: SparkSession, root: str) -> str:
+    """Where the model in use for this folder is kept, whatever its tables hold by now."""
+    return f"{shared_root(spark)}/tillcast/models/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def trained_model(spark: SparkSession, root: str) -> SequenceModel:
-    """The saved model of this folder's sales table; it is trained and saved first if there is none."""
-    sales = _tables(spark, root).daily_sales
-    path = model_path(spark, sales)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        save_model(spark, training_run.train_sequence_model(spark, sales, seed=SEED), path)
+    """The model in use for this folder; only if there is none yet, it is trained first.
+
+    New sales change nothing about it: training jobs replace it.
+    """
+    path = model_path(spark, root)
+    if current_copy(spark, path) is None:
+        save_model(spark, training_run.train_sequence_model(spark, _tables(spark, root).daily_sales, seed=SEED), path)
     return load_model(spark, path)
 
 
@@ -310,10 +313,10 @@ def apply_scalers_job(spark, root):
 def lstm_train(spark, root):
     """Train, validate and save the model of the sales table; returns the history of its epochs.
 
-    Later scoring jobs over the same table load the saved model.
+    Later scoring jobs over the same folder load the saved model.
     """
     sales = _tables(spark, root).daily_sales
-    epochs, metrics, _ = training_run.lstm_training_run(spark, sales, model_path(spark, sales), seed=SEED)
+    epochs, metrics, _ = training_run.lstm_training_run(spark, sales, model_path(spark, root), seed=SEED)
     log.info("validation metrics: %s", metrics.asDict())
     return epochs
 
@@ -322,7 +325,7 @@ def model_validation(spark, root):
     """Errors of the saved model on the samples its training held out; without a saved model, one is made first."""
     sales = _tables(spark, root).daily_sales
     trained_model(spark, root)
-    return training_run.saved_model_report(spark, sales, model_path(spark, sales))
+    return training_run.saved_model_report(spark, sales, model_path(spark, root))
 
 
 def lstm_training_run(spark, root):
@@ -393,10 +396,8 @@ def requested_series(spark, root):
 
 def forecast_90_days(spark, root):
     """The daily 90-day forecast; its weekly and monthly summaries are written beside it."""
-    daily, weekly, monthly = forecasting.forecast_90_days(_tables(spark, root).daily_sales, trained_model(spark, root))
     path = fresh_path(spark, "forecast-90-days")
-    for name, summary in (("weekly", weekly), ("monthly", monthly)):
-        summary.write.parquet(f"{path}/{name}")
+    daily = forecasting.forecast_90_days(_tables(spark, root).daily_sales, trained_model(spark, root), path)
     log.info("forecast summaries written to %s", path)
     return daily
 

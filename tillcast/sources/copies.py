@@ -22,12 +22,21 @@ def current_copy(spark: SparkSession, path: str) -> str | None:
     return named or ("a" if path_exists(spark, f"{path}/a/_SUCCESS") else None)
 
 
+def next_copy(spark: SparkSession, path: str) -> str:
+    """The name of the copy that new content goes to."""
+    return "b" if current_copy(spark, path) == "a" else "a"
+
+
+def switch_copy(spark: SparkSession, path: str, name: str) -> None:
+    """Make a complete copy the current one."""
+    write_small_file(spark, f"{path}/{POINTER}", name)
+
+
 def replace_copy(df: DataFrame, path: str) -> None:
     """Make ``df`` the table's content; it may read from the table."""
-    spark = df.sparkSession
-    name = "b" if current_copy(spark, path) == "a" else "a"
+    name = next_copy(df.sparkSession, path)
     df.write.mode("overwrite").parquet(f"{path}/{name}")
-    write_small_file(spark, f"{path}/{POINTER}", name)
+    switch_copy(df.sparkSession, path, name)
 
 
 def read_copy(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

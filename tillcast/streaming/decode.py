@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ["product_id", "store_id", "quantity", "price", "timestamp"]
+#: Field of the end mark that is parsed behind each message.
+END = "end of message"
 _RAW_TYPES = ", ".join(f"`{f}`: STRING" for f in FIELDS)
 
 #: Columns of a decoded sale line.
@@ -50,10 +52,13 @@ def classify(messages: DataFrame) -> DataFrame:
     would copy the parser into every branch of the condition.
     """
     text = F.col("value").cast("string")
-    # Inside brackets, text after the object breaks the list, and a second object makes it longer.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_RAW_TYPES}>>", {"allowSingleQuotes": "false"})
+    # A list of the object and an end mark that the text cannot hold, its own digest. Whatever follows the object
+    # breaks the list, makes it longer, or closes it before the mark.
+    mark = F.sha2("value", 256)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), mark, F.lit('"}]')),
+                         f"array<struct<{_RAW_TYPES}, `{END}`: STRING>>", {"allowSingleQuotes": "false"})
     parse = F.struct(F.is_valid_utf8(text).alias("utf8"), F.json_object_keys(text).alias("keys"),
-                     F.when(F.size(listed) == 1, listed[0]).alias("raw"))
+                     F.when((F.size(listed) == 2) & (listed[1][END] == mark), listed[0]).alias("raw"))
     staged = messages.select("*", F.explode(F.array(parse)).alias("_p"))
     raw_col = F.col("_p.raw")
     keys = F.col("_p.keys")
