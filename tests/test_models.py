@@ -255,3 +255,32 @@ def test_forest_laws(spark):
     assert all(0 < r["score"] < 1 for r in out.values())
     again = {r["id"]: r["score"] for r in isolation_forest(spark, rows.repartition(7), seed=42).collect()}
     assert all(again[k] == out[k]["score"] for k in out)
+
+
+def test_intervals_hold_four_of_five_held_out_days(data_root):
+    """Weeks that the fit has not seen, of every series, at several places of its history."""
+    import pandas as pd
+    sales = pd.read_parquet(f"{data_root}/sf0.1/daily_sales.parquet").dropna(subset=["total_quantity"])
+    sales["day"] = (pd.to_datetime(sales["sale_date"]) - pd.Timestamp("1970-01-01")).dt.days
+    within = []
+    for _, series in sales.sort_values("day").groupby(["product_id", "store_id"]):
+        day, sold = series["day"].to_numpy(), series["total_quantity"].to_numpy(float)
+        for cut in day[-1] - np.array([7, 120] if len(day) > 400 else [7]):
+            seen, next_week = day <= cut, (day > cut) & (day <= cut + 7)
+            if len(day) >= 15 and next_week.any():
+                _, _, low, high = fit_and_forecast(day[seen], sold[seen], 7, int(cut))
+                at = day[next_week] - cut - 1
+                within.extend((low[at] <= sold[next_week]) & (sold[next_week] <= high[at]))
+    assert len(within) > 1000 and 0.75 <= np.mean(within) <= 0.85
+
+
+def test_forecast_starts_after_a_day_without_quantity(spark):
+    sales = sales_frame(spark, [5] * 20).withColumn("total_quantity", F.when(F.col("id") < 20, F.col("total_quantity")))
+    assert seasonal_forecast(sales, 3).agg(F.min("ds")).first()[0] == dt.date(2024, 1, 21)
+
+
+def test_larger_tables_are_spread_over_more_tasks(spark):
+    from tillcast.session import spread
+    table = spark.range(10_000)
+    few, many = spread(table, spark, "id"), spread(table, spark, "id", rows_per_task=100)
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and many.rdd.getNumPartitions() == 100

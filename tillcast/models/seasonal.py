@@ -5,8 +5,8 @@ Scale", 2018): a piecewise-linear trend with up to 25 changepoints spread over
 the first 80% of the history, plus weekly Fourier terms of order 3, with no
 daily or yearly terms. It is solved as penalised least squares (a ridge on the
 changepoint deltas and the seasonal terms keeps it solvable with two rows or
-missing weekdays), and the 80% interval comes from the residual spread,
-widening with the horizon. Each series is one ``applyInPandas`` group; a daily
+missing weekdays). The 80% interval is calibrated on each series' own latest days:
+a first fit without them shows how far its forecasts miss. Each series is one ``applyInPandas`` group; a daily
 series holds one row per day, so a group always fits in memory.
 """
 
@@ -25,7 +25,9 @@ from tillcast.session import spread
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 FOURIER_ORDER = 3
+INTERVAL = 0.8
 INTERVAL_Z = 1.2815515655446004  # two-sided 80% normal interval
+HELD_OUT, LEAST_HELD_OUT = 60, 10
 DELTA_PENALTY = 10.0
 SEASON_PENALTY = 1e-4
 BASE_PENALTY = 1e-9
@@ -59,6 +61,44 @@ def _design(t: np.ndarray, cps: np.ndarray, day_numbers: np.ndarray) -> np.ndarr
     return np.column_stack([np.ones_like(t), t, hinge, _weekly(day_numbers)])
 
 
+def _fit(days: np.ndarray, ys: np.ndarray):
+    """The fitted curve and its standard error for a single new value, as functions of day numbers."""
+    start, span = days[0], max(days[-1] - days[0], 1.0)
+    t = (days - start) / span
+    cps = _changepoints(t)
+    a = _design(t, cps, days)
+    penalty = np.concatenate([[BASE_PENALTY, BASE_PENALTY], np.full(len(cps), DELTA_PENALTY),
+                              np.full(2 * FOURIER_ORDER, SEASON_PENALTY)])
+    inverse = np.linalg.inv(a.T @ a + np.diag(penalty))
+    beta = inverse @ (a.T @ ys)
+    resid = ys - a @ beta
+    spent = float((a @ inverse * a).sum())  # degrees of freedom that the penalised fit uses up
+    sigma = float(np.sqrt(resid @ resid / max(len(ys) - spent, 1)))
+    design = lambda at: _design((at - start) / span, cps, at)
+    spread_at = lambda x: sigma * np.sqrt(1 + (x @ inverse * x).sum(axis=1))
+    return (lambda at: design(at) @ beta), (lambda at: spread_at(design(at)))
+
+
+def interval_factor(days: np.ndarray, ys: np.ndarray) -> float:
+    """How many standard errors hold INTERVAL of the forecasts' misses.
+
+    The last tenth of the history, up to HELD_OUT rows, is forecast week by week from the rows before it. With
+    under LEAST_HELD_OUT such rows, misses are taken to be normal.
+    """
+    held = min(len(days) // 10, HELD_OUT)
+    if held < LEAST_HELD_OUT:
+        return INTERVAL_Z
+    misses, at = [], len(days) - held
+    while at < len(days):
+        until = int(np.searchsorted(days, days[at - 1] + 7, side="right"))
+        until = max(until, at + 1)
+        curve, error = _fit(days[:at], ys[:at])
+        misses.append(np.abs(ys[at:until] - curve(days[at:until])) / np.maximum(error(days[at:until]), 1e-12))
+        at = until
+    misses = np.sort(np.concatenate(misses))
+    return float(misses[min(int(np.ceil(INTERVAL * (len(misses) + 1))), len(misses)) - 1])
+
+
 def fit_and_forecast(dates: np.ndarray, y: np.ndarray, periods: int,
                      last: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(future day numbers, yhat, lower, upper) for one series of at least 2 observations.
@@ -68,24 +108,12 @@ def fit_and_forecast(dates: np.ndarray, y: np.ndarray, periods: int,
     order = np.argsort(dates, kind="stable")
     days = dates[order].astype(np.float64)
     y = y[order].astype(np.float64)
-    start, span = days[0], max(days[-1] - days[0], 1.0)
-    t = (days - start) / span
     scale = max(np.abs(y).max(), 1e-12)
     ys = y / scale
-    cps = _changepoints(t)
-    a = _design(t, cps, days)
-    penalty = np.concatenate([[BASE_PENALTY, BASE_PENALTY], np.full(len(cps), DELTA_PENALTY),
-                              np.full(2 * FOURIER_ORDER, SEASON_PENALTY)])
-    lhs = a.T @ a + np.diag(penalty)
-    beta = np.linalg.solve(lhs, a.T @ ys)
-    resid = ys - a @ beta
-    dof = max(len(ys) - 2, 1)
-    sigma = float(np.sqrt(resid @ resid / dof))
+    curve, error = _fit(days, ys)
     future = (days[-1] if last is None else last) + np.arange(1, periods + 1, dtype=np.float64)
-    tf = (future - start) / span
-    yhat = _design(tf, cps, future) @ beta
-    growth = np.sqrt(1.0 + np.arange(1, periods + 1) / len(ys))
-    half = INTERVAL_Z * sigma * growth
+    yhat = curve(future)
+    half = interval_factor(days, ys) * error(future)
     return future.astype(np.int64), yhat * scale, (yhat - half) * scale, (yhat + half) * scale
 
 

@@ -68,7 +68,7 @@ def refreshed_months(spark: SparkSession, table_path: str, changed: list[str]) -
     older = (narrow([*before[:-2], None]).join(short, SERIES, "left_semi").withColumn("last", last)
              .filter(F.col("last") <= ROWS_BACK).drop("last"))
     between = narrow([m for m in months if m is not None and reached[0] < m < reached[-1] and m not in reached])
-    context = near.union(older).union(between).withColumn("context", F.lit(True))
+    context = near.unionByName(older).unionByName(between).withColumn("context", F.lit(True))
     return refresh_features(conform(rows).withColumn("context", F.lit(False)).unionByName(context, allowMissingColumns=True)).filter(
         ~F.col("context"))
 

@@ -77,16 +77,16 @@ def python_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, 1)
 
 
-def spread(df, spark: SparkSession, *cols):
+def spread(df, spark: SparkSession, *cols, rows_per_task: int = 200_000):
     """Repartition ``df`` so Python-heavy work uses every slot.
 
     Adaptive execution coalesces small shuffles into very few partitions, which is
     right for JVM operators but serialises NumPy kernels. An explicit repartition is
-    never coalesced. With key columns the rows are hash-spread over every slot by
-    those keys; without them, inputs that already have enough partitions are left
+    never coalesced. With key columns the rows are counted and hash-spread by those keys
+    over every slot, or over more tasks where each would get over ``rows_per_task``; without them, inputs that already have enough partitions are left
     alone, so large tables keep their scan partitioning.
     """
     slots = python_parallelism(spark)
     if cols:
-        return df.repartition(slots, *cols)
+        return df.repartition(max(slots, -(-df.count() // rows_per_task)), *cols)
     return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots)
