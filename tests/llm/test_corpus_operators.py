@@ -69,6 +69,16 @@ def test_top_products_equal_brute_force(spark):
     assert topk.top_products(table.limit(0), F.lit(True), 4).count() == 0
 
 
+def test_rows_that_share_an_id_are_all_compared(spark):
+    rows = [(0, [1.0, 2.0]), (0, [3.0, 1.0]), (1, [5.0, 5.0]), (1, [4.0, 0.0]), (2, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "id long, vec array<double>")
+    want = []
+    for at, (number, vec) in enumerate(rows):
+        scores = sorted((-int(np.dot(vec, v)), i) for j, (i, v) in enumerate(rows) if j != at)[:3]
+        want += [(number, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)] if number == 0 else []
+    assert sorted(map(tuple, topk.top_products(vectors, F.col("id") == 0, k=3).collect())) == sorted(want)
+
+
 def test_archives_hold_every_page(spark):
     big = "é" * 700
     pages = [(1, "http://a/ b\n", big), (2, None, big), (3, "u", None), (4, "u", "small"), (5, "u", "small"), (9, "u", big)]

@@ -26,8 +26,8 @@ EXACT = 2.0 ** 53
 def _blocks(vectors: DataFrame, rows: int, *more: str) -> DataFrame:
     """Vectors of equal length in groups of about ``rows``, one row each: ``dims``, ``block`` and arrays."""
     sizes = vectors.groupBy(F.size("vec").alias("dims")).agg(F.ceil(F.count("*") / rows).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")
-    columns = [F.collect_list(F.struct("id", "vec", *more)).alias("rows")]
+    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int").alias("block")
+    columns = [F.collect_list(F.struct("row", "id", "vec", *more)).alias("rows")]
     return (vectors.withColumn("dims", F.size("vec")).join(staged(sizes, "vector-blocks"), "dims")
             .groupBy("dims", "blocks", block).agg(*columns))
 
@@ -44,11 +44,11 @@ def _met(queries: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _arrays(rows: pa.ListScalar, dims: int):
-    """Ids and matrix of a block, with the cutoffs if there are any."""
+    """Row numbers, ids and matrix of a block, with the cutoffs if there are any."""
     rows = rows.values
     values = rows.field("vec").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), dims)
     limit = rows.field("cutoff").to_numpy(zero_copy_only=False) if rows.type.get_field_index("cutoff") >= 0 else None
-    return rows.field("id").to_numpy(zero_copy_only=False), values, limit
+    return rows.field("row").to_numpy(zero_copy_only=False), rows.field("id").to_numpy(zero_copy_only=False), values, limit
 
 
 def _parts(q: np.ndarray, v: np.ndarray) -> list[np.ndarray]:
@@ -72,42 +72,42 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, query_rows: int =
     query with fewer partners gets all of them.
 
     Rows with a null id or vector, or with null or non-finite components, take no part. Only vectors of
-    equal length are compared. Of rows with the same id, the one with the smallest vector counts. An
+    equal length are compared. Rows that share an id count each for itself, as queries and as partners. An
     empty table gives an empty result.
     """
     whole = vectors.filter("id is not null and vec is not null").filter(
         ~F.exists("vec", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-    whole = staged(whole.groupBy("id").agg(F.min("vec").alias("vec")), "whole-vectors")
+    whole = staged(whole.select(F.monotonically_increasing_id().alias("row"), "id", "vec"), "whole-vectors")
     queries, blocks = whole.filter(is_query), staged(_blocks(whole, vector_rows), "vector-rows")
 
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dims, q, v in zip(*(batch[name] for name in ("dims", "queries", "vectors"))):
-                (q_ids, q, _), (v_ids, v, _) = _arrays(q, dims.as_py()), _arrays(v, dims.as_py())
+                (q_rows, _, q, _), (v_rows, _, v, _) = _arrays(q, dims.as_py()), _arrays(v, dims.as_py())
                 parts = _parts(q, v)
                 total = sum(parts)
                 listed = np.zeros(total.shape, bool)
                 for part in parts:
                     np.put_along_axis(listed, _best(part, k + 1), True, axis=1)
-                listed &= q_ids[:, None] != v_ids
+                listed &= q_rows[:, None] != v_rows
                 row, column = np.nonzero(listed)
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[row]), pa.array(total[row, column].astype(np.int64))],
-                                                 ["id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(q_rows[row]), pa.array(total[row, column].astype(np.int64))],
+                                                 ["row", "score"])
 
-    listed = _met(_blocks(queries, query_rows), blocks).mapInArrow(first_scores, "id long, score long")
-    best = W.partitionBy("id").orderBy(F.desc("score"))
+    listed = _met(_blocks(queries, query_rows), blocks).mapInArrow(first_scores, "row long, score long")
+    best = W.partitionBy("row").orderBy(F.desc("score"))
     cutoffs = staged(listed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-                     .filter(F.col("rank") == k).select("id", F.col("score").alias("cutoff")), "score-cutoffs")
+                     .filter(F.col("rank") == k).select("row", F.col("score").alias("cutoff")), "score-cutoffs")
 
     def final_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dims, q, v in zip(*(batch[name] for name in ("dims", "queries", "vectors"))):
-                (q_ids, q, cutoff), (v_ids, v, _) = _arrays(q, dims.as_py()), _arrays(v, dims.as_py())
+                (q_rows, q_ids, q, cutoff), (v_rows, v_ids, v, _) = _arrays(q, dims.as_py()), _arrays(v, dims.as_py())
                 order = np.argsort(v_ids)
-                v_ids, v = v_ids[order], v[order]
+                v_rows, v_ids, v = v_rows[order], v_ids[order], v[order]
                 share = np.where(np.isnan(cutoff.astype(float)), -np.inf, cutoff.astype(float) / SLICES)[:, None]
                 parts = _parts(q, v)
-                row, column = np.nonzero(np.logical_or.reduce([part >= share for part in parts]) & (q_ids[:, None] != v_ids))
+                row, column = np.nonzero(np.logical_or.reduce([part >= share for part in parts]) & (q_rows[:, None] != v_rows))
                 score = sum(part[row, column] for part in parts)
                 enough = score >= share[row, 0] * SLICES
                 row, column, score = row[enough], column[enough], score[enough].astype(np.int64)
@@ -116,9 +116,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, query_rows: int =
                 place = np.arange(len(row)) - np.searchsorted(row, row)
                 few = place < k
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(q_ids[row[few]]), pa.array(v_ids[column[few]]), pa.array(score[few])], ["query_id", "id", "score"])
+                    [pa.array(q_rows[row[few]]), pa.array(q_ids[row[few]]), pa.array(v_ids[column[few]]), pa.array(score[few])],
+                    ["row", "query_id", "id", "score"])
 
-    limited = _blocks(queries.join(cutoffs, "id", "left"), query_rows, "cutoff")
-    found = _met(limited, blocks).mapInArrow(final_scores, "query_id long, id long, score long")
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    limited = _blocks(queries.join(cutoffs, "row", "left"), query_rows, "cutoff")
+    found = _met(limited, blocks).mapInArrow(final_scores, "row long, query_id long, id long, score long")
+    order = W.partitionBy("row").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
