@@ -69,6 +69,20 @@ def test_top_products_equal_brute_force(spark):
     assert topk.top_products(table.limit(0), F.lit(True), 4).count() == 0
 
 
+def test_only_listed_and_reaching_vectors_are_scored_in_full():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 64))
+    vectors = np.floor(40 * (centres[rng.integers(0, 40, 2000)] + 0.3 * rng.normal(size=(2000, 64))))
+    queries, k = vectors[:20], 5
+    scores = queries @ vectors.T
+    row, column, listed = topk.listed_scores(queries, vectors, k)
+    assert len(row) == 20 * k and (listed == scores[row, column]).all()
+    cutoff = np.sort(listed.reshape(20, k), axis=1)[:, 0]
+    row, column, reaching = topk.reaching_scores(queries, vectors, cutoff)
+    assert (reaching == scores[row, column]).all() and len(row) < 0.1 * scores.size
+    assert set(zip(*np.nonzero(scores >= cutoff[:, None]))) <= set(zip(row, column))
+
+
 def test_rows_that_share_an_id_are_all_compared(spark):
     rows = [(0, [1.0, 2.0]), (0, [3.0, 1.0]), (1, [5.0, 5.0]), (1, [4.0, 0.0]), (2, [0.0, 1.0])]
     vectors = spark.createDataFrame(rows, "id long, vec array<double>")

@@ -1,8 +1,8 @@
 """Exact top-k inner products for a set of query vectors, with a three-phase uniform threshold.
 
-The vector's components are split in slices, and a score is the sum of its slices' parts. First, every
-block of vectors lists its best parts per slice and completes the scores of those few vectors. The k-th
-best of them is a cutoff that the true k-th score reaches. A vector that reaches the cutoff must reach an
+The vectors' components are split in slices, and a score is the sum of its slices' parts. First, every block
+of vectors lists the best parts of one slice, and only the scores of those few vectors are completed. The
+k-th best of them is a cutoff that the true k-th score reaches. A vector that reaches the cutoff must reach an
 even share of it in some slice, so only vectors that do are collected, and their remaining parts added.
 """
 
@@ -51,11 +51,11 @@ def _arrays(rows: pa.ListScalar, dims: int):
     return rows.field("row").to_numpy(zero_copy_only=False), rows.field("id").to_numpy(zero_copy_only=False), values, limit
 
 
-def _parts(q: np.ndarray, v: np.ndarray) -> list[np.ndarray]:
-    """Score parts of all queries and vectors, one matrix per slice."""
+def _exact(q: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices in a type that holds all sums of their products exactly."""
     if q.shape[1] * np.abs(q).max(initial=0) * np.abs(v).max(initial=0) >= EXACT:
-        q, v = q.astype(np.int64), v.astype(np.int64)
-    return [a @ b.T for a, b in zip(np.array_split(q, SLICES, axis=1), np.array_split(v, SLICES, axis=1))]
+        return q.astype(np.int64), v.astype(np.int64)
+    return q, v
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -64,6 +64,25 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.argpartition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k:]
 
 
+def listed_scores(q: np.ndarray, v: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, vector rows and scores of the ``k`` best parts of the first slice for every query."""
+    q, v = _exact(q, v)
+    width = -(-q.shape[1] // SLICES)
+    part = q[:, :width] @ v[:, :width].T
+    column = _best(part, k)
+    row, column = np.repeat(np.arange(len(q)), column.shape[1]), column.ravel()
+    return row, column, part[row, column] + np.einsum("ij,ij->i", q[row, width:], v[column, width:])
+
+
+def reaching_scores(q: np.ndarray, v: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, vector rows and scores of the pairs with an even share of the query's ``cutoff`` in some slice."""
+    q, v = _exact(q, v)
+    parts = [a @ b.T for a, b in zip(np.array_split(q, SLICES, axis=1), np.array_split(v, SLICES, axis=1))]
+    share = cutoff[:, None] / SLICES
+    row, column = np.nonzero(np.logical_or.reduce([part >= share for part in parts]))
+    return row, column, sum(part[row, column] for part in parts)
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int, query_rows: int = 1024, vector_rows: int = 4096) -> DataFrame:
     """The ``k`` largest inner products of every query vector with all other vectors, exactly.
 
@@ -84,14 +103,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, query_rows: int =
         for batch in batches:
             for dims, q, v in zip(*(batch[name] for name in ("dims", "queries", "vectors"))):
                 (q_rows, _, q, _), (v_rows, _, v, _) = _arrays(q, dims.as_py()), _arrays(v, dims.as_py())
-                parts = _parts(q, v)
-                total = sum(parts)
-                listed = np.zeros(total.shape, bool)
-                for part in parts:
-                    np.put_along_axis(listed, _best(part, k + 1), True, axis=1)
-                listed &= q_rows[:, None] != v_rows
-                row, column = np.nonzero(listed)
-                yield pa.RecordBatch.from_arrays([pa.array(q_rows[row]), pa.array(total[row, column].astype(np.int64))],
+                row, column, score = listed_scores(q, v, k + 1)
+                other = q_rows[row] != v_rows[column]
+                yield pa.RecordBatch.from_arrays([pa.array(q_rows[row[other]]), pa.array(score[other].astype(np.int64))],
                                                  ["row", "score"])
 
     listed = _met(_blocks(queries, query_rows), blocks).mapInArrow(first_scores, "row long, score long")
@@ -105,11 +119,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, query_rows: int =
                 (q_rows, q_ids, q, cutoff), (v_rows, v_ids, v, _) = _arrays(q, dims.as_py()), _arrays(v, dims.as_py())
                 order = np.argsort(v_ids)
                 v_rows, v_ids, v = v_rows[order], v_ids[order], v[order]
-                share = np.where(np.isnan(cutoff.astype(float)), -np.inf, cutoff.astype(float) / SLICES)[:, None]
-                parts = _parts(q, v)
-                row, column = np.nonzero(np.logical_or.reduce([part >= share for part in parts]) & (q_rows[:, None] != v_rows))
-                score = sum(part[row, column] for part in parts)
-                enough = score >= share[row, 0] * SLICES
+                cutoff = np.where(np.isnan(cutoff.astype(float)), -np.inf, cutoff.astype(float))
+                row, column, score = reaching_scores(q, v, cutoff)
+                enough = (score >= cutoff[row]) & (q_rows[row] != v_rows[column])
                 row, column, score = row[enough], column[enough], score[enough].astype(np.int64)
                 order = np.lexsort((column, -score, row))  # a block sends no more than k entries per query
                 row, column, score = row[order], column[order], score[order]
