@@ -7,7 +7,9 @@ from tillcast.operators import anomalies as an
 from tillcast.operators import features as fe
 from tillcast.operators import history as hi
 from tillcast.operators import inventory as inv
+from tillcast.operators import promotions as pr
 from tillcast.operators import recent as rc
+from tillcast.operators import reorder_backtest as rb
 from tillcast.operators import reports as rp
 from tillcast.operators.horizon import FORECAST_CALENDAR_SQL
 from tillcast.operators.subsets import KEEP_LONGEST_STORES_SQL
@@ -42,6 +44,8 @@ CASES = {
     "forecast_calendar": (jobs.forecast_calendar_job, FORECAST_CALENDAR_SQL.format(days=90)),
     "inventory_recommendations": (jobs.inventory_recommendations, inv.INVENTORY_RECOMMENDATIONS_SQL),
     "inventory_kpis": (jobs.inventory_kpis, inv.INVENTORY_KPIS_SQL),
+    "promotion_effect": (jobs.promotion_effect, pr.PROMOTION_EFFECT_SQL),
+    "reorder_backtest": (jobs.reorder_backtest, rb.REORDER_BACKTEST_SQL),
     "filter_trading_days": (jobs.filter_trading_days, hi.FILTER_TRADING_DAYS_SQL),
     "normalize_history": (jobs.normalize_history, hi.NORMALIZE_HISTORY_SQL),
     "join_store_attributes": (jobs.join_store_attributes, hi.JOIN_STORE_ATTRIBUTES_SQL),

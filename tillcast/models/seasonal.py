@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from tillcast.operators.features import SERIES
 from tillcast.session import spread
 
 N_CHANGEPOINTS = 25
@@ -124,19 +125,19 @@ def seasonal_forecast(sales: DataFrame, periods: int = 7, keys: list[str] = ["pr
     """Forecast ``periods`` days after each series' last sale date; series with under 2 quantities give none."""
     history = sales.select(
         *keys, F.unix_date("sale_date").alias("day"), F.col("total_quantity").cast("double").alias("y"))
+    schema = StructType([history.schema[k] for k in keys] + [f for f in FORECAST_SCHEMA if f.name not in SERIES])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         last = pdf["day"].max()
         pdf = pdf.dropna(subset=["y"])
         if len(pdf) < 2:
-            return pd.DataFrame({c: [] for c in FORECAST_SCHEMA.names})
+            return pd.DataFrame({c: [] for c in schema.names})
         future, yhat, lower, upper = fit_and_forecast(pdf["day"].to_numpy(), pdf["y"].to_numpy(), periods, last)
         return pd.DataFrame({
-            "product_id": np.repeat(pdf["product_id"].iloc[0], periods).astype("int64"),
-            "store_id": np.repeat(pdf["store_id"].iloc[0], periods).astype("int64"),
+            **{k: np.repeat(pdf[k].iloc[0], periods) for k in keys},
             "ds": [_EPOCH + dt.timedelta(days=int(d)) for d in future],
             "yhat": yhat, "yhat_lower": np.minimum(lower, yhat), "yhat_upper": np.maximum(upper, yhat)})
-    return spread(history, sales.sparkSession, *keys).groupBy(*keys).applyInPandas(run, FORECAST_SCHEMA)
+    return spread(history, sales.sparkSession, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 # Integer hash that Spark and SQL engines can both repeat exactly (2^31 - 1 is prime).

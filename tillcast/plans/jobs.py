@@ -22,16 +22,16 @@ from tillcast.models.scalers import apply_scalers, fit_scalers, scaler_arrays
 from tillcast.models.seasonal import seasonal_forecast, short_history_forecast
 from tillcast.models.sequence_model import SequenceModel, predict_sequences
 from tillcast.operators import forecast_accuracy as accuracy
-from tillcast.operators import anomalies, features, history, inventory, recent, reconciliation, reports
+from tillcast.operators import anomalies, features, history, inventory, promotions, recent, reconciliation, reorder_backtest as backtest, reports
 from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
-from tillcast.plans import anomaly_run, forecasting, replica_sync as replicas, report_export as exports, stream_rollup, training_run
+from tillcast.plans import anomaly_run, forecast_backtest as backtests, forecasting, replica_sync as replicas, report_export as exports, stream_rollup, training_run
 from tillcast.plans.catalog import Tables
 from tillcast.session import fresh_path, shared_root
 from tillcast.sources.copies import current_copy
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.tables import table_scan
-from tillcast.streaming import decode, publish, sink, source
+from tillcast.streaming import alerts, decode, publish, sink, source
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,7 @@ ACTUAL_START = dt.date(2015, 5, 1)
 ACTUAL_END = dt.date(2015, 7, 31)
 SLICE_STORE = 1
 SEED = 42
+BACKTEST_CUTOFFS = [dt.date(2015, 7, day) for day in (3, 10, 17, 24)]
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -160,6 +161,14 @@ def inventory_kpis(spark, root):
     return inventory.inventory_kpis(inventory.inventory_recommendations(_tables(spark, root).daily_sales))
 
 
+def reorder_backtest(spark, root):
+    return backtest.reorder_backtest(_tables(spark, root).daily_sales)
+
+
+def promotion_effect(spark, root):
+    return promotions.promotion_effect(_tables(spark, root).daily_sales)
+
+
 # History
 
 def filter_trading_days(spark, root):
@@ -269,6 +278,14 @@ def stream_daily_rollup(spark, root):
     return stream_rollup.rolled_days(spark, sales)
 
 
+def stream_sale_alerts(spark, root):
+    """Drain the topic and return the alerts raised."""
+    path = fresh_path(spark, "sale-alerts")
+    alerts.stream_sale_alerts(_topic_stream(spark, root), _tables(spark, root).pos_transactions, path,
+                              fresh_path(spark, "alerts-checkpoint"))
+    return alerts.read_alerts(spark, path)
+
+
 def publish_transactions(spark, root):
     encoded = publish.encode_transactions(_tables(spark, root).pos_transactions)
     out = fresh_path(spark, "published")
@@ -402,6 +419,13 @@ def forecast_90_days(spark, root):
     return daily
 
 
+def forecast_backtest(spark, root):
+    """Forecasts of four past weeks beside what was sold; logs the errors of both methods."""
+    rows = backtests.forecast_backtest(spark, _tables(spark, root).daily_sales, BACKTEST_CUTOFFS, seed=SEED)
+    log.info("backtest: %s", [r.asDict() for r in backtests.method_errors(rows).collect()])
+    return rows
+
+
 # Seasonal model
 
 def seasonal_forecast_job(spark, root):

@@ -29,7 +29,10 @@ def scaled_samples(split: DataFrame):
 
 def train_sequence_model(spark: SparkSession, sales: DataFrame, n_stores: int = N_STORES, seed: int = 42,
                          max_epochs: int = 50, hidden: int = lstm.HIDDEN) -> SequenceModel:
-    split = split_samples(sales, n_stores).checkpoint()
+    return _trained(spark, split_samples(sales, n_stores).checkpoint(), seed, max_epochs, hidden)
+
+
+def _trained(spark: SparkSession, split: DataFrame, seed: int, max_epochs: int, hidden: int = lstm.HIDDEN) -> SequenceModel:
     scaled, (means, scales, t_mean, t_scale) = scaled_samples(split)
     return train_lstm(spark, scaled, means, scales, t_mean, t_scale, seed=seed, max_epochs=max_epochs,
                       hidden=hidden)
@@ -65,3 +68,23 @@ def lstm_training_run(spark: SparkSession, sales: DataFrame, artefact_path: str,
     metrics = f"{artefact_path}-metrics"
     validation_metrics(spark, sales, model).write.mode("overwrite").parquet(metrics)
     return history_frame(spark, model), spark.read.parquet(metrics).first(), model
+
+
+def model_refresh(spark: SparkSession, sales: DataFrame, artefact_path: str, seed: int = 42, max_epochs: int = 50,
+                  hidden: int = lstm.HIDDEN) -> DataFrame:
+    """Train a new model and put it in use at ``artefact_path`` if it predicts held-out samples better than the one there.
+
+    Returns one row per model, ``current`` and ``new``, with its errors on the same validation samples. On a tie, or without
+    such samples, the current model stays, and its file is not written again.
+    """
+    models, errors = {"current": load_model(spark, artefact_path)}, {}
+    split = split_samples(sales).checkpoint()
+    held_out = split.filter(F.col("split") == "validation").select("target_id", "y", "x")
+    models["new"] = models["current"] if held_out.isEmpty() else _trained(spark, split, seed, max_epochs, hidden)
+    for name, model in models.items():
+        errors[name] = forecast_metrics(predict_sequences(held_out, model), "y", "prediction").first()
+    better = errors["new"].n > 0 and errors["new"].rmse < errors["current"].rmse
+    if better:
+        save_model(spark, models["new"], artefact_path)
+    return spark.createDataFrame([(name, *e, (name == "new") == better) for name, e in errors.items()],
+                                 "model string, n long, rmse double, mae double, mape double, active boolean")
