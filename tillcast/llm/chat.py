@@ -32,12 +32,17 @@ def _shown(turn: Column) -> Column:
     return F.concat(F.lit(TURN), turn["role"], F.lit(SAYS), turn["text"], F.lit(END))
 
 
-def _window(turns: Column, start: Column, stop: Column, history: int) -> Column:
+def _system_tokens(turns: Column) -> Column:
+    return F.when(turns[0]["role"] == "system", turns[0]["tokens"]).otherwise(0)
+
+
+def _window(turns: Column, start: Column, stop: Column, budget: int, history: int) -> Column:
     """The window of new turns ``start`` to ``stop``, counted from 1, as a struct."""
     first = turns[start - 1]
     begun = first["upto"] - first["tokens"]
+    spare = F.least(F.lit(history), F.lit(budget) - _system_tokens(turns) - (turns[stop - 1]["upto"] - begun))
     repeated = F.filter(F.slice(turns, 1, start - 1), lambda t: (
-        ((t["place"] == 1) & (t["role"] == "system")) | (begun - t["upto"] + t["tokens"] <= history)))
+        ((t["place"] == 1) & (t["role"] == "system")) | (begun - t["upto"] + t["tokens"] <= spare)))
     new = F.slice(turns, start, stop - start + 1)
     before = F.array_join(F.transform(repeated, _shown), "")
     ends = F.aggregate(
@@ -70,19 +75,19 @@ def formatted(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataF
         F.row_number().over(order).alias("place"), "role", "text", F.col("tokens").cast("long").alias("tokens"),
         F.sum("tokens").over(order.rowsBetween(W.unboundedPreceding, 0)).alias("upto")).alias("t"))
     whole = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    turns_of, first = F.col("turns"), F.col("turns")[0]
-    room = F.lit(budget - history) - F.when(first["role"] == "system", first["tokens"]).otherwise(0)
+    turns_of = F.col("turns")
+    room = lambda done: F.when(F.size(done["starts"]) == 1, budget).otherwise(budget - history - _system_tokens(turns_of))
     starts = F.aggregate(
         turns_of, F.struct(F.lit(0).cast("long").alias("begun"), F.array().cast("array<int>").alias("starts")),
         lambda done, t: F.when(
-            (t["place"] == 1) | ((t["upto"] - done["begun"] > room) & (t["place"] > F.element_at(done["starts"], -1))),
+            (t["place"] == 1) | ((t["upto"] - done["begun"] > room(done)) & (t["place"] > F.element_at(done["starts"], -1))),
             F.struct((t["upto"] - t["tokens"]).alias("begun"), F.concat(done["starts"], F.array(t["place"])).alias("starts")),
         ).otherwise(done))["starts"]
     spans = whole.select("conv_id", "turns", starts.alias("starts"))
     stops = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("turns") + 1))
     return spans.select("conv_id", F.transform(
         F.arrays_zip("starts", stops.alias("stops")),
-        lambda s: _window(turns_of, s["starts"], s["stops"] - 1, history)).alias("windows"))
+        lambda s: _window(turns_of, s["starts"], s["stops"] - 1, budget, history)).alias("windows"))
 
 
 def read_turns(window: Column) -> Column:
