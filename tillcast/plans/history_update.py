@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.ids import assign_ids, max_id
 from tillcast.operators.history import history_rows
+from tillcast.operators.rollup import MONTH_IDS
 from tillcast.sources.copies import replace_copy
 from tillcast.sources.sales_table import conform, months_of, note_changes, read_sales, replace_months
 
@@ -53,7 +54,8 @@ def history_update(spark: SparkSession, history: DataFrame, table_path: str, con
     months = months_of(written)
     if months:
         lines = written.select(*DAY, F.col("store_id").alias("product_id"), "line.*")
-        lines = assign_ids(lines, DAY, max_id(read_sales(spark, table_path)))
+        given = max_id(read_sales(spark, table_path).filter(F.col("id") < MONTH_IDS))  # larger ones belong to rollups
+        lines = assign_ids(lines, DAY, given)
         touched = conform(read_sales(spark, table_path, months))
         replaced = touched.filter(is_history()).join(written.select(*DAY), DAY, "left_anti").select(touched.columns)
         others = touched.filter(~F.coalesce(is_history(), F.lit(False)))
