@@ -26,10 +26,11 @@ _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128
 UNIT = 1_000_000_000
 
 
-def term_counts(docs: DataFrame, held_terms: int = 400_000) -> DataFrame:
+def term_counts(docs: DataFrame, held_terms: int = 1_000_000) -> DataFrame:
     """Occurrences ``n`` of every term and the number of documents with it, per ``lang`` and ``source``.
 
-    A task adds up its documents, and passes on what it has whenever it holds over ``held_terms`` counts.
+    A task adds up its documents, and passes on what it has whenever it holds over ``held_terms`` counts. All
+    counts of a term of a language end up in the same partition, so sums over its sources need no further shuffle.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, Counter] = defaultdict(Counter)
@@ -56,7 +57,8 @@ def term_counts(docs: DataFrame, held_terms: int = 400_000) -> DataFrame:
 
     return (docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
         count, "lang string, source string, term binary, n long, documents long")
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+        .withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+        .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
 
 
@@ -142,10 +144,9 @@ def source_divergences(docs: DataFrame, min_documents: int = 10, top_terms: int
     A block holds about ``cells`` counts, sources times terms, so no task gets a whole vocabulary.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counted = staged(term_counts(docs), "term-counts")
-    kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n")).filter(
-        F.col("documents") >= min_documents).drop("documents")
-    counts = staged(counted.drop("documents").join(kept, ["lang", "term"]), "kept-terms")
+    of_term = W.partitionBy("lang", "term")
+    counts = staged(term_counts(docs).withColumns({"documents": F.sum("documents").over(of_term), "lang_n": F.sum("n").over(of_term)})
+                    .filter(F.col("documents") >= min_documents).drop("documents"), "kept-terms")
     langs = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     place = F.row_number().over(W.partitionBy("lang").orderBy("source")) - 1
