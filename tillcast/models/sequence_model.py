@@ -1,6 +1,7 @@
 """Distributed full-batch training and batched scoring of the LSTM regressor.
 
-Training keeps the samples in Spark. Each epoch broadcasts the weights, lets
+Training keeps the samples in Spark, decoded once into blocks of float32 values on
+the shared storage. Each epoch broadcasts the weights, lets
 every task compute the summed squared error and gradient of its samples
 (``mapInPandas``), adds the per-task gradients chunk by chunk inside the JVM,
 and brings only the 52,289 summed values to the driver for one Adam step. The
@@ -27,7 +28,8 @@ CHUNK = 512
 MAX_EPOCHS = 50
 PATIENCE = 7
 LEARNING_RATE = 1e-3
-TASK_BATCH = 1024
+# Samples per NumPy call: few enough that the gates of all 14 steps stay in a core's cache.
+TASK_BATCH = 256
 
 
 @dataclass
@@ -69,6 +71,21 @@ _GRAD_SCHEMA = StructType([
 ])
 
 
+def _sample_blocks(batches):
+    """Training and validation samples in blocks of up to ``TASK_BATCH``, as the bytes of their arrays."""
+    for pdf in batches:
+        is_train = (pdf["split"] == "train").to_numpy()
+        for train in (True, False):
+            rows = pdf[is_train == train]
+            parts = [rows.iloc[start:start + TASK_BATCH] for start in range(0, len(rows), TASK_BATCH)]
+            yield pd.DataFrame({
+                "train": [train] * len(parts),
+                "ids": [part["target_id"].to_numpy(dtype=np.int64).tobytes() for part in parts],
+                "x": [flat_to_matrix(part["x_flat"]).astype(np.float32).tobytes() for part in parts],
+                "y": [part["y_scaled"].to_numpy(dtype=np.float32).tobytes() for part in parts],
+            })
+
+
 def _epoch_kernel(params_bc, seed: int, epoch: int, input_size: int, hidden: int):
     def run(batches):
         # Training math runs in float32, the precision of the stored weights; sums stay float64.
@@ -77,24 +94,20 @@ def _epoch_kernel(params_bc, seed: int, epoch: int, input_size: int, hidden: int
         tr_sse = va_sse = 0.0
         tr_n = va_n = 0
         for pdf in batches:
-            is_train = (pdf["split"] == "train").to_numpy()
-            x = flat_to_matrix(pdf["x_flat"]).astype(np.float32)
-            y = pdf["y_scaled"].to_numpy(dtype=np.float32)
-            ids = pdf["target_id"].to_numpy(dtype=np.int64)
-            for start in range(0, len(pdf), TASK_BATCH):
-                sl = slice(start, start + TASK_BATCH)
-                tr = is_train[sl]
-                if tr.any():
-                    keep = lstm.dropout_keep(seed, epoch, ids[sl][tr], x.shape[1], hidden)
-                    s, g = lstm.sse_and_grad(flat, x[sl][tr], y[sl][tr], keep, lstm.DROPOUT, input_size, hidden)
+            for train, ids, x, y in zip(pdf["train"], pdf["ids"], pdf["x"], pdf["y"]):
+                ids, y = np.frombuffer(ids, np.int64), np.frombuffer(y, np.float32)
+                x = np.frombuffer(x, np.float32).reshape(len(ids), lstm.SEQ_LEN, -1)
+                if train:
+                    keep = lstm.dropout_keep(seed, epoch, ids, x.shape[1], hidden)
+                    s, g = lstm.sse_and_grad(flat, x, y, keep, lstm.DROPOUT, input_size, hidden)
                     grad += g
                     tr_sse += s
-                    tr_n += int(tr.sum())
-                if (~tr).any():
-                    pred, _ = lstm.forward(flat, x[sl][~tr], None, lstm.DROPOUT, input_size, hidden)
-                    err = (pred - y[sl][~tr]).astype(np.float64)
+                    tr_n += len(ids)
+                else:
+                    pred, _ = lstm.forward(flat, x, None, lstm.DROPOUT, input_size, hidden)
+                    err = (pred - y).astype(np.float64)
                     va_sse += float(err @ err)
-                    va_n += int((~tr).sum())
+                    va_n += len(ids)
         n_chunks = (len(flat) + CHUNK - 1) // CHUNK
         yield pd.DataFrame({
             "chunk": np.arange(n_chunks, dtype=np.int32),
@@ -124,7 +137,7 @@ def train_lstm(spark: SparkSession, samples: DataFrame, means, scales, target_me
     # Gradient work is CPU-bound: spread the samples over every core explicitly, since
     # adaptive execution would otherwise coalesce a small sample table into one task.
     data = spread(samples.select("target_id", "split", F.flatten("x_scaled").alias("x_flat"), "y_scaled"),
-                  spark, "target_id").checkpoint()
+                  spark, "target_id").mapInPandas(_sample_blocks, "train boolean, ids binary, x binary, y binary").checkpoint()
     params = lstm.init_params(seed, input_size, hidden)
     opt = lstm.Adam(len(params), lr)
     best_loss, best_params, best_epoch, stale = np.inf, params.copy(), 0, 0
