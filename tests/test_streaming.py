@@ -5,6 +5,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from tillcast.plans import jobs
 from tillcast.schemas import MESSAGES
 from tillcast.session import fresh_path
 from tillcast.streaming import decode, publish, sink, source
@@ -115,3 +116,12 @@ def test_stream_rejects_text_after_the_object(spark):
     sink.stream_append(source.stream_source(spark, "parquet", path=topic), table, rejects, fresh_path(spark, "ckpt"))
     assert [r.offset for r in sink.read_appended(spark, table).collect()] == [0]
     assert {(r.offset, r.reason) for r in spark.read.parquet(rejects).collect()} == {(i, "not_json") for i in (1, 2, 3)}
+
+
+def test_topic_in_a_folder_of_files_is_exposed_whole(spark):
+    root = fresh_path(spark, "tables")
+    topic = messages(spark, SAMPLES)
+    topic.repartition(3).write.parquet(f"{root}/pos_messages.parquet")
+    got = jobs.stream_source(spark, root)
+    assert got.columns == topic.columns
+    assert got.count() == len(SAMPLES) and got.exceptAll(topic).count() == 0

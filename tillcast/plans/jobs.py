@@ -27,7 +27,8 @@ from tillcast.operators.horizon import forecast_calendar
 from tillcast.operators.subsets import keep_longest_stores
 from tillcast.plans import anomaly_run, forecast_backtest as backtests, forecasting, replica_sync as replicas, report_export as exports, stream_rollup, training_run
 from tillcast.plans.catalog import Tables
-from tillcast.session import fresh_path, shared_root
+from tillcast.schemas import MESSAGES
+from tillcast.session import fresh_path, is_folder, shared_root
 from tillcast.sources.copies import current_copy
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.tables import table_scan
@@ -244,6 +245,10 @@ def replica_sync(spark, root):
 # Topic
 
 def _topic_stream(spark, root):
+    """The landed topic records from the earliest on, be they one file or a folder of files."""
+    path = _tables(spark, root).path("pos_messages")
+    if is_folder(spark, path):
+        return source.stream_source(spark, "parquet", path=path)
     return source.stream_source(spark, "parquet", {"pathGlobFilter": "pos_messages.parquet"}, path=root)
 
 
@@ -251,7 +256,7 @@ def stream_source(spark, root):
     """Drain the topic from its earliest record and read back what the stream saw."""
     out = fresh_path(spark, "topic-records")
     source.drain_to_table(_topic_stream(spark, root), out, fresh_path(spark, "topic-checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.schema(MESSAGES).parquet(out)
 
 
 def decode_transactions(spark, root):

@@ -38,6 +38,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def has_parquet_files(spark: SparkSession, path: str) -> bool:
     """Whether any Parquet file lies below ``path``; stops at the first one listed, reads no data."""
     fs, jpath = _fs_and_path(spark, path)
