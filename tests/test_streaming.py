@@ -125,3 +125,9 @@ def test_topic_in_a_folder_of_files_is_exposed_whole(spark):
     got = jobs.stream_source(spark, root)
     assert got.columns == topic.columns
     assert got.count() == len(SAMPLES) and got.exceptAll(topic).count() == 0
+
+
+def test_valid_lines_of_a_topic_in_a_folder_are_appended(spark):
+    root = fresh_path(spark, "tables")
+    messages(spark, SAMPLES).repartition(3).write.parquet(f"{root}/pos_messages.parquet")
+    assert sorted(r.offset for r in jobs.stream_append(spark, root).collect()) == [0, 3, 8]
