@@ -4,6 +4,8 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from tillcast.plans import jobs
+from tillcast.schemas import MESSAGES
 from tillcast.session import fresh_path
 from tillcast.streaming import alerts, decode, source
 
@@ -40,3 +42,14 @@ def test_stores_without_usual_quantities_raise_no_alert(spark):
     assert (row.store_id, row["mean"]) == (3, 6.0) and abs(row.deviation - 2 ** 0.5) < 1e-12
     found = alerts.unusual_lines(spark.createDataFrame([(1, 99), (2, 99), (3, 99), (3, 8)], lines.schema), alerts.usual_quantities(lines))
     assert [(r.store_id, r.quantity, r.severity) for r in found.collect()] == [(3, 99, "Critical")]
+
+
+def test_alerts_of_a_topic_in_a_folder_of_files(spark):
+    root = fresh_path(spark, "tables")
+    spark.createDataFrame([(3, 5), (3, 7)], "store_id long, quantity int").write.parquet(f"{root}/pos_transactions.parquet")
+    # messages made up for the test
+    sold = '{"product_id": 9, "store_id": 3, "quantity": %d, "price": 1.5, "timestamp": "2016-01-23T07:00:00"}'
+    rows = [("sales", 0, i, None, 0, None, (sold % n).encode()) for i, n in enumerate((6, 99, 7, 9))]
+    spark.createDataFrame(rows, MESSAGES).repartition(2).write.parquet(f"{root}/pos_messages.parquet")
+    found = jobs.stream_sale_alerts(spark, root).collect()
+    assert sorted((r.offset, r.quantity, r.severity) for r in found) == [(1, 99, "Critical"), (3, 9, "High")]
