@@ -30,17 +30,18 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a known language, by a model of the labelled ones among them.
+    """Documents written in a known language, by a model of all labelled ones among them.
 
     A text in no language of the model is more surprising than its limit allows, however much one of them
     stands out. Documents without a label get the language found.
     If no document has a label, there is nothing to judge by, and all stay.
     """
     few_texts_at_once(spark)
-    model = language.train(docs, jobs.language_vocabulary())
+    words = language.labelled_words(docs)
+    model = language.train_on_words(words, jobs.language_vocabulary())
     if not model.languages:
         return docs
-    limits = language.surprise_limits(docs, model)
+    limits = language.surprise_limits(words, model)
     found = docs.select(packed(docs), language.identify(docs, model).alias("found"))
     limit = F.coalesce(*[F.when(F.col("found.lang_pred") == x, y) for x, y in limits.items()], F.lit(None))
     lang = F.coalesce("doc.lang", "found.lang_pred").alias("lang")

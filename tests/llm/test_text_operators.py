@@ -126,6 +126,14 @@ def test_language_stage_rejects_unknown_languages_and_fills_labels(spark):
         assert {r.doc_id: r.lang for r in kept.collect()} == want
 
 
+def test_language_stage_learns_from_every_labelled_text(spark):
+    import corpus_pipeline
+    latin, cyrillic = "kuća i reka pored starog kamena", "кућа и река поред старог камена"
+    ids = [r.id for r in spark.range(2500).orderBy(F.xxhash64("id")).collect()]
+    docs = frame(spark, [(i, latin if at < 2000 else cyrillic, "sr") for at, i in enumerate(ids)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.language_stage(spark, docs, "").count() == 2500
+
+
 def components_of(links):
     root = {}
     def top(x):

@@ -27,6 +27,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 #: Letters after which likelihoods are scaled, lest they vanish. The fit cuts longer words here; scores sum
 #: all segmentations of whole words.
 RUN = 24
+#: Least probability of a piece. However many words are counted, the likelihood of RUN letters stays above zero.
+RAREST = 1e-12
 #: Letters scored at once, which bounds the memory for their pieces.
 SCORED = 100_000
 START = "▁"
@@ -182,8 +184,8 @@ def labelled_sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
     return docs.join(staged(cuts, "language-cuts"), "lang").filter(below).select("lang", "text")
 
 
-def labelled_words(docs: DataFrame, texts_per_language: int) -> DataFrame:
-    """How often each word occurs in each language, in a bounded sample of labelled documents."""
+def labelled_words(docs: DataFrame, texts_per_language: int | None = None) -> DataFrame:
+    """How often each word occurs in each language, in all labelled documents or in a bounded sample of them."""
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
@@ -193,17 +195,25 @@ def labelled_words(docs: DataFrame, texts_per_language: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()),
                                               pa.array(found.values(), pa.int64())], ["lang", "word", "n"])
 
-    return staged(labelled_sample(docs, texts_per_language).mapInArrow(count_words, "lang string, word string, n long")
+    texts = (docs.filter("lang is not null").select("lang", "text") if texts_per_language is None
+             else labelled_sample(docs, texts_per_language))
+    return staged(texts.mapInArrow(count_words, "lang string, word string, n long")
                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
 
 
 def train(docs: DataFrame, vocabulary: str, texts_per_language: int = 2000, passes: int = 3) -> LanguageModel:
     """Learn a model from columns ``doc_id``, ``text`` and ``lang`` of labelled documents.
 
-    The fit uses a bounded sample of labelled rows. Its word counts stay in Spark; each pass brings
-    the driver one number per piece and language.
+    The fit uses a bounded sample of labelled rows; see train_on_words for one that uses all.
+    """
+    return train_on_words(labelled_words(docs, texts_per_language), vocabulary, passes)
+
+
+def train_on_words(counted: DataFrame, vocabulary: str, passes: int = 3) -> LanguageModel:
+    """Learn a model from word counts by language (see labelled_words).
+
+    They stay in Spark; each pass brings the driver one number per piece and language.
     """
-    counted = labelled_words(docs, texts_per_language)
     languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
     pieces = Pieces(read_pieces(vocabulary))
     odds = np.full((pieces.size, max(len(languages), 1)), 1 / pieces.size)
@@ -225,16 +235,17 @@ def train(docs: DataFrame, vocabulary: str, texts_per_language: int = 2000, pass
                  .groupBy("piece", "language").agg(F.sum("n").alias("n")).toPandas())
         counts = np.full(odds.shape, 0.01)
         counts[found["piece"], found["language"]] += found["n"]
-        odds = counts / counts.sum(axis=0)
+        odds = np.maximum(counts / counts.sum(axis=0), RAREST)
     return LanguageModel(languages, pieces, odds)
 
 
-def surprise_limits(docs: DataFrame, model: LanguageModel, texts_per_language: int = 2000) -> dict[str, float]:
+def surprise_limits(counted: DataFrame, model: LanguageModel) -> dict[str, float]:
     """The highest surprise per letter at which a text still counts as written in each language of the model.
 
     It lies halfway between the mean surprise of texts labelled with the language and that of the nearest
     foreign texts: those of another language under this one's model, or, so that a single language has a
-    limit too, its own texts under a model in which all pieces are equally likely.
+    limit too, its own texts under a model in which all pieces are equally likely. ``counted`` has the
+    words of the labelled texts (see labelled_words).
     """
     even = np.full((model.pieces.size, 1), 1 / model.pieces.size)
     judges = LanguageModel([*model.languages, ""], model.pieces, np.hstack([model.odds, even]))
@@ -252,7 +263,7 @@ def surprise_limits(docs: DataFrame, model: LanguageModel, texts_per_language: i
         yield pa.RecordBatch.from_pylist([dict(zip(("lang", "judge", "x"), r)) for r in rows],
                                          pa.schema([("lang", pa.string()), ("judge", pa.int32()), ("x", pa.float64())]))
 
-    found = (labelled_words(docs, texts_per_language).mapInArrow(judge, "lang string, judge int, x double")
+    found = (counted.mapInArrow(judge, "lang string, judge int, x double")
              .groupBy("lang", "judge").agg(F.sum("x").alias("x")).collect())
     sums = {(r.lang, r.judge): r.x for r in found}
     letters = len(model.languages) + 1
