@@ -3,6 +3,8 @@
 import datetime as dt
 import decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillcast.plans import jobs
@@ -131,3 +133,16 @@ def test_valid_lines_of_a_topic_in_a_folder_are_appended(spark):
     root = fresh_path(spark, "tables")
     messages(spark, SAMPLES).repartition(3).write.parquet(f"{root}/pos_messages.parquet")
     assert sorted(r.offset for r in jobs.stream_append(spark, root).collect()) == [0, 3, 8]
+
+
+def test_topics_named_by_a_path_pattern_are_appended_whole(spark):
+    root = fresh_path(spark, "tables")
+    for i, name in enumerate(("north", "south")):
+        messages(spark, SAMPLES).withColumn("partition", F.lit(i)).write.parquet(f"{root}/{name}/pos_messages.parquet")
+    got = jobs.stream_append(spark, f"{root}/{{north,south}}")
+    assert sorted((r.partition, r.offset) for r in got.collect()) == [(p, o) for p in (0, 1) for o in (0, 3, 8)]
+
+
+def test_missing_topic_is_an_error(spark):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.stream_source(spark, fresh_path(spark, "nothing"))

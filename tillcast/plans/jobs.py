@@ -31,7 +31,7 @@ from tillcast.schemas import MESSAGES
 from tillcast.session import fresh_path, is_folder, shared_root
 from tillcast.sources.copies import current_copy
 from tillcast.sources.csv_files import read_csv, write_csv
-from tillcast.sources.tables import table_scan
+from tillcast.sources.tables import read_parquet, table_scan
 from tillcast.streaming import alerts, decode, publish, sink, source
 
 log = logging.getLogger(__name__)
@@ -245,11 +245,13 @@ def replica_sync(spark, root):
 # Topic
 
 def _topic_stream(spark, root):
-    """The landed topic records from the earliest on, be they one file or a folder of files."""
+    """The landed topic records from the earliest on, be they one file, a folder of files or what a path pattern names."""
     path = _tables(spark, root).path("pos_messages")
     if is_folder(spark, path):
         return source.stream_source(spark, "parquet", path=path)
-    return source.stream_source(spark, "parquet", {"pathGlobFilter": "pos_messages.parquet"}, path=root)
+    read_parquet(spark, path, MESSAGES)  # fails where there is no topic; the stream would just be empty
+    # Spark streams a single file only if its path is a pattern.
+    return source.stream_source(spark, "parquet", path=f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_source(spark, root):
