@@ -2,6 +2,8 @@
 
 import datetime as dt
 import decimal
+import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -146,3 +148,16 @@ def test_topics_named_by_a_path_pattern_are_appended_whole(spark):
 def test_missing_topic_is_an_error(spark):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         jobs.stream_source(spark, fresh_path(spark, "nothing"))
+
+
+def test_restart_appends_files_with_old_dates(spark, tmp_path):
+    topic, table, checkpoint = str(tmp_path / "topic"), fresh_path(spark, "tx"), fresh_path(spark, "ckpt")
+    for count, age_days in ((3, 0), (6, 30)):
+        seen = {p.name for p in tmp_path.glob("topic/*.parquet")}
+        messages(spark, SAMPLES).coalesce(1).write.mode("append").parquet(topic)
+        for path in tmp_path.glob("topic/*.parquet"):
+            if path.name not in seen:
+                os.utime(path, (time.time() - age_days * 86400,) * 2)
+        stream = source.stream_source(spark, "parquet", path=topic)
+        sink.stream_append(stream, table, fresh_path(spark, "rejects"), checkpoint)
+        assert sink.read_appended(spark, table).count() == count

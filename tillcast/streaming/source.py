@@ -2,7 +2,8 @@
 
 Format and options are arguments: ``format='kafka'`` with ``kafka.bootstrap.servers``
 and ``subscribe`` reads a broker (``startingOffsets`` is forced to earliest), and a
-file format reads landed topic records with the declared record schema.
+file format reads landed topic records with the declared record schema, however old
+their files are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillcast.schemas import MESSAGES
 
+#: Spark skips files dated more than a week before the newest one seen, unless told otherwise.
+ANY_AGE = "36500d"
+
 
 def stream_source(spark: SparkSession, fmt: str, options: dict | None = None,
                   path: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
@@ -22,7 +26,7 @@ def stream_source(spark: SparkSession, fmt: str, options: dict | None = None,
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
     else:
-        reader = reader.schema(MESSAGES)
+        reader = reader.schema(MESSAGES).option("maxFileAge", ANY_AGE)
         if max_per_trigger:
             opts["maxFilesPerTrigger"] = str(max_per_trigger)
     stream = reader.options(**opts).load(path) if path else reader.options(**opts).load()
