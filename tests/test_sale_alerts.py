@@ -53,3 +53,10 @@ def test_alerts_of_a_topic_in_a_folder_of_files(spark):
     spark.createDataFrame(rows, MESSAGES).repartition(2).write.parquet(f"{root}/pos_messages.parquet")
     found = jobs.stream_sale_alerts(spark, root).collect()
     assert sorted((r.offset, r.quantity, r.severity) for r in found) == [(1, 99, "Critical"), (3, 9, "High")]
+
+
+def test_topic_without_files_raises_no_alert(spark, tmp_path):
+    spark.createDataFrame([(3, 5), (3, 7)], "store_id long, quantity int").write.parquet(f"{tmp_path}/pos_transactions.parquet")
+    (tmp_path / "pos_messages.parquet").mkdir()
+    found = jobs.stream_sale_alerts(spark, str(tmp_path))
+    assert found.count() == 0 and found.columns[-2:] == ["z_score", "severity"]

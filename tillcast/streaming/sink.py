@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillcast.session import path_exists
 from tillcast.streaming.decode import SALE_LINES, classify, decoded_rows, rejected_rows
 
 STREAM_COL, BATCH_COL = "ingest_stream", "ingest_batch"
@@ -58,5 +59,7 @@ def stream_append(stream: DataFrame, table_path: str, rejects_path: str, checkpo
 
 
 def read_appended(spark, table_path: str, schema: str = SALE_LINES) -> DataFrame:
-    """All rows of the table: those of every stream, and those stored in it before."""
+    """All rows of the table: those of every stream, and those stored in it before; none while there is no table."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_path)
